@@ -1,0 +1,19 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
+    small reference tables it is meant for.  A larger frame is returned
+    unchanged and joins with a shuffle (adaptive execution may still choose
+    a broadcast from measured sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,35 @@
+-- Average check, frequency and days inactive per customer, as of 2024-01-01 00:00:00.
+WITH owners AS (
+    SELECT card_id, min(customer_id) AS customer_id
+    FROM cards
+    WHERE card_id IS NOT NULL AND customer_id IS NOT NULL
+      AND customer_id IN (SELECT customer_id FROM shoppers)
+    GROUP BY card_id
+),
+receipt_rows AS (
+    SELECT DISTINCT txn_id, card_id, CAST(total AS DECIMAL(18, 6)) AS total,
+           try_strptime(ts, '%d.%m.%Y %H:%M:%S') AS ts, store_id
+    FROM receipts
+    WHERE txn_id IS NOT NULL
+      AND regexp_full_match(total, '\d+(\.\d+)?')
+      AND regexp_full_match(ts, '\d{2}\.\d{2}\.\d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+),
+usable AS (
+    SELECT r.txn_id, o.customer_id, r.total, r.ts, CAST(r.ts AS DATE) AS txn_date
+    FROM receipt_rows r JOIN owners o ON o.card_id = r.card_id
+    WHERE r.ts IS NOT NULL AND CAST(r.ts AS DATE) <= DATE '2024-01-01'
+),
+agg AS (
+    SELECT customer_id,
+           CAST(avg(total) AS DOUBLE) AS avg_check,
+           count(*) AS n,
+           date_diff('day', min(txn_date), max(txn_date)) AS span,
+           date_diff('second', max(ts), TIMESTAMP '2024-01-01 00:00:00') AS idle_s
+    FROM usable
+    GROUP BY customer_id
+)
+SELECT customer_id,
+       avg_check,
+       span / n AS frequency,
+       sign(idle_s) * ((abs(idle_s) * 200 + 86400) // 172800) / 100.0 AS inactive_days
+FROM agg
