@@ -16,10 +16,12 @@ def parse_receipt_ts(col: Column) -> Column:
     Building the value from its fields keeps it independent of the session
     time zone.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, RECEIPT_TS_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        # Fixed positions are safe once the whole text matched the pattern.
+        return F.substring(col, pos, length).cast("int")
 
     return F.when(
         col.rlike(RECEIPT_TS_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2),
+                                 part(12, 2), part(15, 2), part(18, 2)),
     )

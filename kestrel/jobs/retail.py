@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans.retail import customers
+from kestrel.plans.retail import customers, groups
 from kestrel.sources.tables import load_table
 
 
@@ -27,3 +27,56 @@ def primary_store_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.segment_summary(customer_profile(spark, tables_dir))
+
+
+RETAIL_ALL = ("shoppers", "cards", "receipts", "receipt_lines", "catalog", "shelf_prices")
+
+
+def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.history_detail(*_tables(spark, tables_dir, *RETAIL_ALL))
+
+
+def purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.purchase_history(_detail(spark, tables_dir))
+
+
+def purchase_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.purchase_periods(_detail(spark, tables_dir))
+
+
+def group_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    detail = _detail(spark, tables_dir)
+    return groups.group_affinity(detail, groups.purchase_periods(detail))
+
+
+def group_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_churn(groups.purchase_periods(_detail(spark, tables_dir)))
+
+
+def group_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_stability(_detail(spark, tables_dir))
+
+
+def group_margin_by_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_margin_by_days(_detail(spark, tables_dir), days=1000)
+
+
+def group_margin_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_margin_by_count(_detail(spark, tables_dir), n=100)
+
+
+def group_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_discounts(_detail(spark, tables_dir))
+
+
+def group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_metrics(_detail(spark, tables_dir), margin_mode="days", amount=1000)
+
+
+def group_metrics_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.group_metrics(_detail(spark, tables_dir), margin_mode="count", amount=100)
+
+
+def approx_group_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.approx_group_buyers(_detail(spark, tables_dir),
+                                      load_table(spark, tables_dir, "catalog"))

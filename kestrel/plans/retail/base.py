@@ -40,7 +40,7 @@ def card_owners(shoppers: DataFrame, cards: DataFrame) -> DataFrame:
     known = shoppers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (cards.where(F.col("card_id").isNotNull() & F.col("customer_id").isNotNull())
                  .select("card_id", "customer_id")
-                 .dropDuplicates(["card_id"])
+                 .distinct()
                  .join(known, "customer_id", "left_semi"))
 
 
@@ -56,7 +56,9 @@ def usable_receipts(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame)
                      to_amount(F.col("total")).alias("total"),
                      parse_receipt_ts(F.col("ts")).alias("ts"))
              .where(F.col("total").isNotNull() & F.col("ts").isNotNull())
-             .dropDuplicates(["txn_id"]))
+             # repeated txn_id rows are exact copies, so a row-level distinct
+             # (a hash aggregate with map-side combine) counts each once
+             .distinct())
     return (typed.join(card_owners(shoppers, cards), "card_id")
                  .select("txn_id", "card_id", "customer_id", "total", "ts",
                          F.to_date("ts").alias("txn_date"), "store_id"))
