@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans.retail import customers, groups
+from kestrel.plans.retail import base, customers, groups, offers
+from kestrel.session import new_work_dir
 from kestrel.sources.tables import load_table
 
 
@@ -80,3 +83,69 @@ def group_metrics_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_group_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.approx_group_buyers(_detail(spark, tables_dir),
                                       load_table(spark, tables_dir, "catalog"))
+
+
+def _offer_inputs(spark: SparkSession, tables_dir: str):
+    shoppers, cards, receipts, receipt_lines, catalog, shelf_prices = _tables(
+        spark, tables_dir, *RETAIL_ALL)
+    detail = groups.history_detail(shoppers, cards, receipts, receipt_lines, catalog,
+                                   shelf_prices)
+    metrics = groups.group_metrics(detail, margin_mode="days", amount=1000)
+    usable = base.usable_receipts(shoppers, cards, receipts)
+    return locals()
+
+
+def offers_average_check_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir)
+    return offers.offers_average_check_period(
+        i["usable"], i["metrics"], i["catalog"], first=dt.date(2018, 1, 8),
+        last=dt.date(2022, 9, 9), factor=1.2, max_churn=25, max_discount_share=0.16,
+        margin_pct=0.6)
+
+
+def offers_average_check_last_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir)
+    return offers.offers_average_check_last_n(
+        i["usable"], i["metrics"], i["catalog"], n=3, factor=1.2, max_churn=25,
+        max_discount_share=0.16, margin_pct=0.6, per="card")
+
+
+def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir)
+    return offers.offers_average_check_last_n(
+        i["usable"], i["metrics"], i["catalog"], n=3, factor=1.2, max_churn=25,
+        max_discount_share=0.16, margin_pct=0.6, per="customer")
+
+
+def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir)
+    parts = customers.customer_metric_parts(
+        customers.receipts_until(i["shoppers"], i["cards"], i["receipts"]))
+    return offers.offers_visits(
+        parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
+        start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1,
+        max_churn=0.5, max_discount_share=0.35, margin_pct=30)
+
+
+def offers_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir)
+    profile = customers.customer_profile(i["shoppers"], i["cards"], i["receipts"])
+    lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
+    return offers.offers_cross_sell(
+        profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,
+        max_churn=0.5, max_stability=1, margin_pct=500, max_sku_share=1)
+
+
+def offer_campaign_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.offer_campaign(offers_average_check_period(spark, tables_dir),
+                                 offers_visits(spark, tables_dir),
+                                 offers_cross_sell(spark, tables_dir))
+
+
+def offer_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the campaign, store it partitioned by kind in a fresh folder under
+    the checkpoint root, and return the stored table."""
+    path = new_work_dir(spark, "offer_campaign") + "/campaign"
+    offer_campaign_frame(spark, tables_dir).write.partitionBy("kind").parquet(path)
+    return spark.read.parquet(path).select(
+        "kind", "customer_id", "item", "sku_id", "target", "depth")

@@ -265,3 +265,118 @@ SELECT customer_id, group_id, discount_share, min_discount, avg_paid_ratio FROM
 """
 GROUP_METRICS_SQL = BASE_CTES + "SELECT * FROM metrics"
 GROUP_METRICS_BY_COUNT_SQL = BASE_CTES + "SELECT * FROM metrics_by_count"
+
+# Target check in cents, exactly: round(mean total, 2) then x 1.2, each half up.
+_TARGET_CENTS = """
+    ((((2 * CAST(sum(total) * 1000000 AS HUGEINT) + count(*) * 10000) // (2 * count(*) * 10000))
+      * 12 + 5) // 10)
+"""
+
+_BEST_FOR_CHECK = """
+, best AS (
+    SELECT customer_id, group_id, depth FROM (
+        SELECT customer_id, group_id, depth,
+               row_number() OVER (PARTITION BY customer_id ORDER BY affinity DESC, group_id) AS rn
+        FROM (SELECT *, CAST(round(min_discount * 20) * 5 AS INTEGER) AS depth FROM metrics)
+        WHERE churn_rate < 25 AND discount_share < 0.16 AND margin * 0.6 > depth
+    ) WHERE rn = 1
+)
+"""
+
+_CHECK_OFFER_SELECT = """
+SELECT t.customer_id, CAST(t.cents / 100.0 AS DECIMAL(18, 2)) AS required_check,
+       g.group_name, b.depth
+FROM target t JOIN best b USING (customer_id) JOIN group_names g USING (group_id)
+"""
+
+OFFERS_AVERAGE_CHECK_PERIOD_SQL = BASE_CTES + _BEST_FOR_CHECK + f"""
+, target AS (
+    SELECT customer_id, {_TARGET_CENTS} AS cents
+    FROM usable WHERE txn_date BETWEEN DATE '2018-01-08' AND DATE '2022-09-09'
+    GROUP BY customer_id
+)
+""" + _CHECK_OFFER_SELECT
+
+OFFERS_AVERAGE_CHECK_LAST_N_SQL = BASE_CTES + _BEST_FOR_CHECK + f"""
+, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY ts DESC, txn_id DESC) AS rn
+        FROM usable
+    ) WHERE rn <= 3
+),
+target AS (SELECT customer_id, {_TARGET_CENTS} AS cents FROM latest GROUP BY customer_id)
+""" + _CHECK_OFFER_SELECT
+
+OFFERS_AVERAGE_CHECK_LAST_N_BY_CUSTOMER_SQL = BASE_CTES + _BEST_FOR_CHECK + f"""
+, latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ts DESC, txn_id DESC) AS rn
+        FROM usable
+    ) WHERE rn <= 3
+),
+target AS (SELECT customer_id, {_TARGET_CENTS} AS cents FROM latest GROUP BY customer_id)
+""" + _CHECK_OFFER_SELECT
+
+OFFERS_VISITS_SQL = BASE_CTES + """
+, margins AS (
+    SELECT customer_id, group_id, sum(paid - cost) AS ms, count(*) AS n_rows
+    FROM history GROUP BY customer_id, group_id
+),
+kept AS (
+    SELECT m.customer_id, m.group_id, m.affinity,
+           CAST(ceil(m.min_discount * 20) * 5 AS INTEGER) AS depth
+    FROM metrics m JOIN margins g USING (customer_id, group_id)
+    WHERE m.churn_rate <= 0.5 AND m.discount_share < 0.35 AND m.min_discount > 0
+      AND ceil(m.min_discount * 20) * 5 * 100 * g.n_rows < g.ms * 30
+),
+best AS (
+    SELECT * FROM (
+        SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY affinity DESC) AS rk FROM kept
+    ) WHERE rk = 1
+),
+days AS (SELECT date_diff('day', DATE '2021-02-15', DATE '2022-06-01') AS d)
+SELECT c.customer_id, TIMESTAMP '2021-02-15 00:00:00' AS "start",
+       TIMESTAMP '2022-06-01 00:00:00' AS "end",
+       CAST((2 * days.d * c.n + c.span) // (2 * c.span) + 1 AS INTEGER) AS required_txns,
+       g.group_name, b.depth
+FROM customer_metrics c CROSS JOIN days
+JOIN best b ON b.customer_id = c.customer_id
+JOIN group_names g ON g.group_id = b.group_id
+WHERE c.span > 0
+"""
+
+OFFERS_CROSS_SELL_SQL = BASE_CTES + """
+, cand AS (
+    SELECT customer_id, group_id, CAST(ceil(min_discount * 20) * 5 AS INTEGER) AS depth FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY customer_id
+                                     ORDER BY affinity DESC, group_id) AS rk
+        FROM metrics WHERE min_discount > 0 AND churn_rate <= 0.5 AND stability < 1
+    ) WHERE rk <= 100
+),
+skus AS (
+    SELECT * FROM (
+        SELECT p.store_id, c.group_id, c.sku_id, c.sku_name, p.purchase_price, p.retail_price,
+               rank() OVER (PARTITION BY p.store_id, c.group_id
+                            ORDER BY p.retail_price - p.purchase_price DESC) AS rk
+        FROM catalog c JOIN prices p ON p.sku_id = c.sku_id
+        WHERE c.group_id IS NOT NULL
+    ) WHERE rk = 1
+),
+sku_receipts AS (
+    SELECT customer_id, sku_id, count(DISTINCT txn_id) AS n FROM lines GROUP BY customer_id, sku_id
+),
+group_receipts AS (
+    SELECT customer_id, group_id, count(DISTINCT txn_id) AS n FROM lines
+    GROUP BY customer_id, group_id
+)
+SELECT cd.customer_id, s.sku_id, s.sku_name, cd.depth
+FROM cand cd
+JOIN customer_profile cp ON cp.customer_id = cd.customer_id
+JOIN skus s ON s.store_id = cp.primary_store AND s.group_id = cd.group_id
+JOIN sku_receipts sr ON sr.customer_id = cd.customer_id AND sr.sku_id = s.sku_id
+JOIN group_receipts gr ON gr.customer_id = cd.customer_id AND gr.group_id = cd.group_id
+WHERE s.retail_price > 0
+  AND 500 * (s.retail_price - s.purchase_price) >= cd.depth * s.retail_price
+  AND sr.n >= 1 AND sr.n <= 1 * gr.n
+"""
+
