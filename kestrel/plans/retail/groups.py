@@ -165,7 +165,7 @@ def group_discounts(detail: DataFrame) -> DataFrame:
 
 
 def group_metrics(detail: DataFrame, as_of=DEFAULT_AS_OF, margin_mode: str = "days",
-                  amount: int = 1000) -> DataFrame:
+                  amount: int = 1000, periods: DataFrame | None = None) -> DataFrame:
     """All group metrics in one row per (customer, group).
 
     ``margin_mode`` 'days' takes the margin over the last ``amount`` days,
@@ -174,7 +174,8 @@ def group_metrics(detail: DataFrame, as_of=DEFAULT_AS_OF, margin_mode: str = "da
     """
     if margin_mode not in ("days", "count"):
         raise ValueError("margin_mode must be 'days' or 'count'")
-    periods = purchase_periods(detail)
+    if periods is None:
+        periods = purchase_periods(detail)
     margin = (group_margin_by_days(detail, as_of, amount) if margin_mode == "days"
               else group_margin_by_count(detail, amount))
     out = (periods
