@@ -380,3 +380,9 @@ WHERE s.retail_price > 0
   AND sr.n >= 1 AND sr.n <= 1 * gr.n
 """
 
+
+RECEIPTS_STREAM_CUSTOMER_METRICS_SQL = BASE_CTES + """
+SELECT customer_id, count(*) AS receipts, CAST(sum(total) AS DECIMAL(18, 6)) AS spent,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM usable GROUP BY customer_id
+"""

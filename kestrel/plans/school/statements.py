@@ -385,3 +385,12 @@ FROM gate_ordered
 WHERE day = DATE '2023-12-31' AND state = 2 AND next_state = 1
 GROUP BY peer HAVING max(next_time_s - time_s) > 3600
 """
+
+POINTS_STREAM_SQL = OUTCOME_CTES + """
+SELECT reviewer, reviewee, count(DISTINCT id) AS points
+FROM peer_reviews WHERE state = 'Start' GROUP BY reviewer, reviewee
+"""
+
+XP_GATE_STREAM_SQL = GATE_XP_SQL
+CHECK_OUTCOME_STREAM_SQL = CHECK_OUTCOMES_SQL
+ON_SITE_STREAM_SQL = DAILY_ON_SITE_SQL
