@@ -149,3 +149,8 @@ def offer_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     offer_campaign_frame(spark, tables_dir).write.partitionBy("kind").parquet(path)
     return spark.read.parquet(path).select(
         "kind", "customer_id", "item", "sku_id", "target", "depth")
+
+
+def approx_check_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.approx_check_segments(
+        *_tables(spark, tables_dir, "shoppers", "cards", "receipts"))

@@ -184,3 +184,68 @@ def segment_summary(profile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.avg("avg_check").alias("avg_check"),
         F.avg("churn_rate").alias("mean_churn_rate"))
+
+
+def approx_rank_segment(df: DataFrame, value: str, descending: bool,
+                        labels: tuple[str, str, str], out_col: str,
+                        accuracy: int = 10000) -> DataFrame:
+    """Rank segments from approximate cut values, exact near ties.
+
+    ``percentile_approx`` (a mergeable sketch, one aggregate pass) gives the
+    values at the 10% and 35% ranks with a rank error of at most
+    N / accuracy.  Rows strictly on one side of a cut value take their label
+    directly.  Rows whose value equals a cut value may straddle the cut, so
+    they get an exact rank: the exact count of rows ordered before the value
+    plus their position among equal values by customer_id, from the
+    distributed rank over those rows only.  The quantiles and counts are a
+    handful of scalars collected as plan metadata.
+    """
+    spark = df.sparkSession
+    probs = [1 - FIRST_CUT_PCT / 100, 1 - SECOND_CUT_PCT / 100] if descending else \
+        [FIRST_CUT_PCT / 100, SECOND_CUT_PCT / 100]
+    row = df.agg(F.percentile_approx(value, probs, accuracy).alias("q"),
+                 F.count(F.lit(1)).alias("n")).first()
+    n = int(row["n"])
+    if n == 0:
+        return df.withColumn(out_col, F.lit(None).cast("string"))
+    v1, v2 = row["q"]
+    col = F.col(value)
+
+    def better(v):
+        return col > F.lit(v) if descending else col < F.lit(v)
+
+    counts = df.agg(F.count_if(better(v1)).alias("b1"), F.count_if(better(v2)).alias("b2")).first()
+    ties = df.where((col == F.lit(v1)) | (col == F.lit(v2)))
+    order = [col.desc() if descending else col.asc(), F.col("customer_id").asc()]
+    ranked = global_row_number(ties.select("customer_id", value), order, "_pos")
+    # position among equal values, then the exact rank
+    first_v = v1 if v1 == v2 or (v1 > v2) == descending else v2
+    first_size = ties.where(col == F.lit(first_v)).count() if v1 != v2 else 0
+    exact = ranked.select(
+        "customer_id",
+        F.when(col == F.lit(first_v), F.col("_pos") + F.lit(counts["b1"] if first_v == v1
+                                                           else counts["b2"]))
+         .otherwise(F.col("_pos") - first_size
+                    + F.lit(counts["b2"] if first_v == v1 else counts["b1"]))
+         .alias("_exact_rank"))
+    by_value = (F.when(better(v1), labels[0])
+                 .when(better(v2), labels[1])
+                 .otherwise(labels[2]))
+    return (df.join(exact, "customer_id", "left")
+              .withColumn(out_col, F.when(F.col("_exact_rank").isNotNull(),
+                                          rank_segment(F.col("_exact_rank"), F.lit(n), labels))
+                                    .otherwise(by_value))
+              .drop("_exact_rank"))
+
+
+def approx_check_segments(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame,
+                          as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Average-check and frequency segments from approximate rank boundaries."""
+    parts = customer_metric_parts(receipts_until(shoppers, cards, receipts, as_of), as_of) \
+        .withColumn("frequency", (F.col("span_days") / F.col("n")).cast("double")) \
+        .select("customer_id", "avg_check", "frequency")
+    parts = parts.checkpoint(eager=True)
+    seg = approx_rank_segment(parts, "avg_check", True, CHECK_LABELS, "check_segment")
+    seg = approx_rank_segment(seg, "frequency", False, FREQUENCY_LABELS, "frequency_segment")
+    return seg.select("customer_id", "avg_check", "check_segment", "frequency",
+                      "frequency_segment")
