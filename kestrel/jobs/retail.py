@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.operators.materialize import materialize
 from kestrel.plans.retail import base, customers, groups, offers
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import load_table
@@ -35,8 +37,11 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 RETAIL_ALL = ("shoppers", "cards", "receipts", "receipt_lines", "catalog", "shelf_prices")
 
 
-def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.history_detail(*_tables(spark, tables_dir, *RETAIL_ALL))
+def _detail(spark: SparkSession, tables_dir: str, shared: bool = False) -> DataFrame:
+    """The purchase history with discount facts; ``shared`` writes it once for
+    jobs that read it from several branches."""
+    detail = groups.history_detail(*_tables(spark, tables_dir, *RETAIL_ALL))
+    return materialize(detail, "purchase_detail") if shared else detail
 
 
 def purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def purchase_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = _detail(spark, tables_dir)
+    detail = _detail(spark, tables_dir, shared=True)
     return groups.group_affinity(detail, groups.purchase_periods(detail))
 
 
@@ -73,11 +78,13 @@ def group_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.group_metrics(_detail(spark, tables_dir), margin_mode="days", amount=1000)
+    return groups.group_metrics(_detail(spark, tables_dir, shared=True), margin_mode="days",
+                                amount=1000)
 
 
 def group_metrics_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.group_metrics(_detail(spark, tables_dir), margin_mode="count", amount=100)
+    return groups.group_metrics(_detail(spark, tables_dir, shared=True), margin_mode="count",
+                                amount=100)
 
 
 def approx_group_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,10 +95,10 @@ def approx_group_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _offer_inputs(spark: SparkSession, tables_dir: str):
     shoppers, cards, receipts, receipt_lines, catalog, shelf_prices = _tables(
         spark, tables_dir, *RETAIL_ALL)
-    detail = groups.history_detail(shoppers, cards, receipts, receipt_lines, catalog,
-                                   shelf_prices)
+    usable = materialize(base.usable_receipts(shoppers, cards, receipts), "usable_receipts")
+    detail = materialize(groups.history_detail_from(usable, receipt_lines, catalog, shelf_prices),
+                         "purchase_detail")
     metrics = groups.group_metrics(detail, margin_mode="days", amount=1000)
-    usable = base.usable_receipts(shoppers, cards, receipts)
     return locals()
 
 
@@ -120,7 +127,7 @@ def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str
 def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _offer_inputs(spark, tables_dir)
     parts = customers.customer_metric_parts(
-        customers.receipts_until(i["shoppers"], i["cards"], i["receipts"]))
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
     return offers.offers_visits(
         parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
         start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1,
@@ -129,7 +136,8 @@ def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offers_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _offer_inputs(spark, tables_dir)
-    profile = customers.customer_profile(i["shoppers"], i["cards"], i["receipts"])
+    profile = customers.profile_from_receipts(
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
     lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
     return offers.offers_cross_sell(
         profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,

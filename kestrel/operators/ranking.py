@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root, shuffle_partitions
+from kestrel.operators.materialize import materialize
+from kestrel.session import shuffle_partitions
 
 
 def global_row_number(df: DataFrame, order: list[Column], out_col: str = "row_number",
@@ -29,7 +30,6 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "row_nu
     """
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
-    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_range", F.spark_partition_id())
@@ -39,9 +39,9 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "row_nu
                 .withColumn("_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_range").cast("long"), 33)))
     # The range boundaries come from sampling the input, and the sizes and
-    # the numbered rows are read twice; a reliable checkpoint fixes one
-    # partitioning for both reads and survives the loss of an executor.
-    ranged = ranged.checkpoint(eager=True)
+    # the numbered rows are read twice; writing the numbered ranges once fixes
+    # one partitioning for both reads and survives the loss of an executor.
+    ranged = materialize(ranged, "ranked")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range: a frame of at most n rows, so a single-partition
     # window and a broadcast are bounded by the partition count.

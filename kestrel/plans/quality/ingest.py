@@ -23,6 +23,7 @@ from kestrel.functions.rules import (
     breaks_product_name,
 )
 from kestrel.functions.times import parse_receipt_ts
+from kestrel.operators.materialize import materialize
 from kestrel.plans.quality.rules import breaks_receipt_ts, school_value_checks
 
 RETAIL_KEYS = {"shoppers": "customer_id", "cards": "card_id", "receipts": "txn_id",
@@ -63,46 +64,69 @@ def typed_retail(table: str, df: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame, checks: list[tuple[str, Column]], key: str | None) -> DataFrame:
-    """Add ``_rules`` (broken rule names), ``_repeat`` (an exact copy to drop)."""
+    """Distinct rows with their copy count and verdict.
+
+    Columns: the input columns, ``_copies`` (rows equal to this one),
+    ``_rules`` (broken rule names, plus ``duplicate_key`` when other rows share
+    the key but differ), ``_kept``, ``_rejected`` and ``_repeats`` (row counts).
+
+    Copies collapse in an aggregation over whole rows, which combines map-side,
+    so a value repeated in a third of the table moves as one row per task.
+    Key conflicts come from a second aggregation counting distinct rows per
+    key; the join back is on the key, where adaptive execution splits a hot
+    key's partition.
+    """
     flagged = df.withColumn("_rules", F.array_compact(F.array(
         *[F.when(b, F.lit(n)) for n, b in checks])))
     if key is None:
-        return flagged.withColumn("_repeat", F.lit(False))
-    row = F.struct(*[F.col(c) for c in df.columns])
-    by_key = Window.partitionBy(key)
-    # identical rows sort together, so copies are adjacent in this order
-    ordered = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first()
-                                               for c in df.columns if c != key])
-    flagged = (flagged
-               .withColumn("_differ", ~F.min(row).over(by_key).eqNullSafe(F.max(row).over(by_key)))
-               .withColumn("_rn", F.row_number().over(ordered)))
-    return (flagged
-            .withColumn("_rules", F.when(F.col("_differ"),
-                                         F.array_append("_rules", F.lit("duplicate_key")))
-                                   .otherwise(F.col("_rules")))
-            .withColumn("_repeat", ~F.col("_differ") & (F.col("_rn") > 1))
-            .drop("_differ", "_rn"))
+        rows = flagged.withColumn("_copies", F.lit(1).cast("long"))
+        conflict = F.lit(False)
+    else:
+        rows = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
+        rows = rows.join(per_key, rows[key].eqNullSafe(per_key[key]), "left") \
+                   .drop(per_key[key])
+        conflict = F.col("_variants") > 1
+    broken = F.when(conflict, F.array_append("_rules", F.lit("duplicate_key"))) \
+              .otherwise(F.col("_rules"))
+    rows = rows.withColumn("_rules", broken)
+    bad = F.size("_rules") > 0
+    return (rows
+            .withColumn("_kept", F.when(bad, 0).otherwise(1).cast("long"))
+            .withColumn("_rejected", F.when(conflict, F.col("_copies"))
+                        .when(bad, 1).otherwise(0).cast("long"))
+            .withColumn("_repeats", F.when(conflict, 0)
+                        .otherwise(F.col("_copies") - 1).cast("long"))
+            .drop("_variants"))
 
 
 def ingest_table(table: str, df: DataFrame, checks: list[tuple[str, Column]], key: str | None,
                  typed_fn, out_dir: str, prevalidated: bool = False) -> DataFrame:
     """Validate, write typed and rejected rows, and return the table's counts.
 
-    The validated rows are checkpointed once, so the two writes and the
-    counts read the same verdicts.
+    The validated rows are written once, so the two writes and the counts
+    read the same verdicts.  Rejected rows carry every broken rule and how
+    many input rows they stand for.
     """
-    v = (df if prevalidated else validate(df, checks, key)).checkpoint(eager=True)
-    kept = v.where(~F.col("_repeat") & (F.size("_rules") == 0)).drop("_rules", "_repeat")
-    rejected = v.where(~F.col("_repeat") & (F.size("_rules") > 0)).drop("_repeat") \
-                .withColumnRenamed("_rules", "rules")
-    typed_fn(kept).write.mode("overwrite").parquet(f"{out_dir}/typed/{table}")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/{table}")
+    v = materialize(df if prevalidated else validate(df, checks, key), f"ingest_{table}")
+    data_cols = [c for c in v.columns if not c.startswith("_")]
+    kept = v.where(F.col("_kept") == 1)
+    if key is None:
+        # tables without a key keep every passing row, copies included
+        kept = kept.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    typed_fn(kept.select(data_cols)).write.mode("overwrite").parquet(f"{out_dir}/typed/{table}")
+    (v.where(F.col("_rejected") > 0)
+      .select(*data_cols, F.col("_rules").alias("rules"), F.col("_rejected").alias("rows"))
+      .write.mode("overwrite").parquet(f"{out_dir}/rejected/{table}"))
     return v.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~F.col("_repeat") & (F.size("_rules") == 0)).alias("rows_kept"),
-        F.count_if(~F.col("_repeat") & (F.size("_rules") > 0)).alias("rows_rejected"),
-        F.count_if(F.col("_repeat")).alias("repeats"),
-    ).select(F.lit(table).alias("table_name"), "*")
+        F.sum("_copies").alias("rows_in"),
+        F.sum(F.when(F.col("_kept") == 1, F.col("_copies") if key is None else F.lit(1)))
+        .alias("rows_kept"),
+        F.sum("_rejected").alias("rows_rejected"),
+        F.sum(F.when(F.lit(key is not None), F.col("_repeats")).otherwise(0)).alias("repeats"),
+    ).select(F.lit(table).alias("table_name"),
+             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+               for c in ("rows_in", "rows_kept", "rows_rejected", "repeats")])
 
 
 def retail_ingest(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -143,12 +167,11 @@ def school_ingest(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         df = tables[table]
         cols = df.columns
         joined, ref_checks = _with_reference_flags(table, df, tables)
-        flagged = joined.withColumn("_rules", F.array_compact(F.array(
-            *[F.when(b, F.lit(n)) for n, b in rules.get(table, []) + ref_checks])))
         key = SCHOOL_KEYS[table]
-        keyed = validate(flagged.select(*cols, "_rules").withColumnRenamed("_rules", "_ref"),
-                         [(f"{key}_not_null", F.col(key).isNull())], key)
-        merged = keyed.withColumn("_rules", F.concat("_ref", "_rules")).drop("_ref")
-        parts.append(ingest_table(table, merged.select(*cols, "_rules", "_repeat"), [], None,
-                                  lambda d: d, out_dir, prevalidated=True))
+        checks = rules.get(table, []) + ref_checks + [(f"{key}_not_null", F.col(key).isNull())]
+        flagged = joined.select(*cols, *[b.alias(f"_b{i}") for i, (_, b) in enumerate(checks)])
+        named = [(n, F.col(f"_b{i}")) for i, (n, _) in enumerate(checks)]
+        validated = validate(flagged, named, key).drop(*[f"_b{i}" for i in range(len(checks))])
+        parts.append(ingest_table(table, validated, [], key, lambda d: d, out_dir,
+                                  prevalidated=True))
     return reduce(DataFrame.unionByName, parts)

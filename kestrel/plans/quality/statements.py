@@ -101,3 +101,81 @@ FROM {ct} c WHERE c.{cc} IS NOT NULL
     + ["""SELECT 'peers.friends', 'peers.peer', count(*)
 FROM (SELECT unnest(friends) AS f FROM peers) c WHERE c.f IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM peers p WHERE p.peer = c.f)"""])
+
+
+def _ingest_counts(table: str, key: str | None, bad: str, source: str | None = None) -> str:
+    """Counts of one ingested table: copies collapse, key conflicts reject all rows."""
+    src = source or table
+    if key is None:
+        return (f"SELECT '{table}' AS table_name, count(*) AS rows_in, "
+                f"count(*) FILTER (WHERE NOT ({bad})) AS rows_kept, "
+                f"count(*) FILTER (WHERE {bad}) AS rows_rejected, 0 AS repeats FROM {src}")
+    return f"""SELECT '{table}' AS table_name, sum(copies) AS rows_in,
+       count(*) FILTER (WHERE NOT conflict AND NOT bad) AS rows_kept,
+       sum(CASE WHEN conflict THEN copies WHEN bad THEN 1 ELSE 0 END) AS rows_rejected,
+       sum(CASE WHEN conflict THEN 0 ELSE copies - 1 END) AS repeats
+FROM (
+    SELECT d.copies, k.variants > 1 AS conflict, ({bad}) AS bad
+    FROM (SELECT *, count(*) AS copies FROM {src} GROUP BY ALL) d
+    JOIN (SELECT {key}, count(*) AS variants
+          FROM (SELECT DISTINCT * FROM {src}) GROUP BY {key}) k
+      ON d.{key} IS NOT DISTINCT FROM k.{key}
+)"""
+
+
+def _any(*conds: str) -> str:
+    return "(" + " OR ".join(f"coalesce({c}, false)" for c in conds) + ")"
+
+
+_RETAIL_BAD = {
+    "shoppers": _any(_broken(_NAME, "d.name"), _broken(_NAME, "d.surname"),
+                     _broken(_EMAIL, "d.email"), _broken(_PHONE, "d.phone"),
+                     "d.customer_id IS NULL"),
+    "cards": _any("d.card_id IS NULL"),
+    "receipts": _any(_broken(_AMOUNT, "d.total"), "d.txn_id IS NULL",
+                     f"(d.ts IS NOT NULL AND NOT {_TS_OK.replace('ts', 'd.ts')})"),
+    "receipt_lines": _any(*[_broken(_AMOUNT, c) for c in ("qty", "gross", "paid", "discount")]),
+    "catalog": _any(f"(d.sku_name IS NOT NULL AND {_CODE_LIKE.format(c='d.sku_name')})",
+                    _broken(_DIGITS, "d.group_id"), "d.sku_id IS NULL"),
+    "shelf_prices": _any(*[_broken(_AMOUNT, c) for c in ("purchase_price", "retail_price")]),
+}
+_RETAIL_KEYS = {"shoppers": "customer_id", "cards": "card_id", "receipts": "txn_id",
+                "catalog": "sku_id"}
+
+RETAIL_INGEST_SQL = "\nUNION ALL\n".join(
+    _ingest_counts(t, _RETAIL_KEYS.get(t), _RETAIL_BAD[t]) for t in
+    ("shoppers", "cards", "receipts", "receipt_lines", "catalog", "shelf_prices"))
+
+_SCHOOL_REFS = {
+    "checks": "flagged_checks", "attendance": "flagged_attendance",
+    "reviews": "flagged_reviews", "xp": "flagged_xp",
+}
+_SCHOOL_FLAGGED = {
+    "peers": ("SELECT * FROM peers", "d.peer IS NULL"),
+    "tasks": ("SELECT * FROM tasks", _any("d.max_xp <= 0", "d.task IS NULL")),
+    "checks": ("""SELECT c.*, c.peer IS NOT NULL AND c.peer NOT IN (SELECT peer FROM peers
+                   WHERE peer IS NOT NULL) AS _r1,
+                  c.task IS NOT NULL AND c.task NOT IN (SELECT task FROM tasks
+                   WHERE task IS NOT NULL) AS _r2 FROM checks c""",
+               _any("d._r1", "d._r2", "d.check_id IS NULL")),
+    "reviews": ("""SELECT r.*, r.check_id IS NOT NULL AND r.check_id NOT IN (SELECT check_id
+                    FROM checks WHERE check_id IS NOT NULL) AS _r1,
+                   r.reviewer IS NOT NULL AND r.reviewer NOT IN (SELECT peer FROM peers
+                    WHERE peer IS NOT NULL) AS _r2 FROM reviews r""",
+                _any("d._r1", "d._r2", "d.id IS NULL",
+                     "d.state NOT IN ('Start', 'Success', 'Failure')",
+                     "d.stage NOT IN ('peer', 'auto')", "d.time_s < 0", "d.time_s > 86399")),
+    "xp": ("""SELECT x.*, x.check_id IS NOT NULL AND x.check_id NOT IN (SELECT check_id
+               FROM checks WHERE check_id IS NOT NULL) AS _r1 FROM xp x""",
+           _any("d._r1", "d.id IS NULL", "d.amount < 0")),
+    "attendance": ("""SELECT a.*, a.peer IS NOT NULL AND a.peer NOT IN (SELECT peer FROM peers
+                       WHERE peer IS NOT NULL) AS _r1 FROM attendance a""",
+                   _any("d._r1", "d.id IS NULL", "d.state NOT IN (1, 2)", "d.time_s < 0",
+                        "d.time_s > 86399")),
+}
+_SCHOOL_KEYS = {"peers": "peer", "tasks": "task", "checks": "check_id", "reviews": "id",
+                "xp": "id", "attendance": "id"}
+
+SCHOOL_INGEST_SQL = "\nUNION ALL\n".join(
+    _ingest_counts(t, _SCHOOL_KEYS[t], bad, f"({src})")
+    for t, (src, bad) in _SCHOOL_FLAGGED.items())

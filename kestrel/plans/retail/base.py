@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import AMOUNT_TYPE, to_amount
-from kestrel.functions.rules import is_amount
 from kestrel.functions.times import parse_receipt_ts
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -50,8 +49,10 @@ def usable_receipts(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame)
     ``total`` is decimal(18,6) and ``ts`` a timestamp without zone.  Repeated
     txn_id rows are copies and count once.
     """
+    # typing yields null for text that breaks its rule, so one null test per
+    # column both validates and types (each pattern is evaluated once per row)
     typed = (receipts
-             .where(F.col("txn_id").isNotNull() & is_amount(F.col("total")))
+             .where(F.col("txn_id").isNotNull())
              .select("txn_id", "card_id", "store_id",
                      to_amount(F.col("total")).alias("total"),
                      parse_receipt_ts(F.col("ts")).alias("ts"))
@@ -102,7 +103,6 @@ def counted_lines(receipts_usable: DataFrame, receipt_lines: DataFrame,
     amount), purchase_price, retail_price.
     """
     lines = (receipt_lines
-             .where(is_amount(F.col("qty")) & is_amount(F.col("gross")) & is_amount(F.col("paid")))
              .select("txn_id", "sku_id",
                      to_amount(F.col("qty")).alias("qty"),
                      to_amount(F.col("gross")).alias("gross"),

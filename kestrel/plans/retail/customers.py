@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.materialize import materialize
 from kestrel.operators.ranking import global_row_number
 from kestrel.plans.retail.base import DEFAULT_AS_OF, as_of_date, as_of_lit, usable_receipts
 
@@ -149,8 +150,17 @@ def primary_store_recent(shoppers: DataFrame, cards: DataFrame, receipts: DataFr
 
 def customer_profile(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per customer with metrics, the three segments, the code and primary store."""
-    usable = receipts_until(shoppers, cards, receipts, as_of)
+    """One row per customer with metrics, the three segments, the code and primary store.
+
+    The usable receipts feed both the metrics and the primary store, so they
+    are written once and read by both.
+    """
+    usable = materialize(receipts_until(shoppers, cards, receipts, as_of), "usable_receipts")
+    return profile_from_receipts(usable, as_of)
+
+
+def profile_from_receipts(usable: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The customer profile from usable receipts already cut at the analysis date."""
     parts = customer_metric_parts(usable, as_of).withColumn(
         "frequency", (F.col("span_days") / F.col("n")).cast("double"))
     by_check = global_row_number(
@@ -244,7 +254,7 @@ def approx_check_segments(shoppers: DataFrame, cards: DataFrame, receipts: DataF
     parts = customer_metric_parts(receipts_until(shoppers, cards, receipts, as_of), as_of) \
         .withColumn("frequency", (F.col("span_days") / F.col("n")).cast("double")) \
         .select("customer_id", "avg_check", "frequency")
-    parts = parts.checkpoint(eager=True)
+    parts = materialize(parts, "customer_parts")
     seg = approx_rank_segment(parts, "avg_check", True, CHECK_LABELS, "check_segment")
     seg = approx_rank_segment(seg, "frequency", False, FREQUENCY_LABELS, "frequency_segment")
     return seg.select("customer_id", "avg_check", "check_segment", "frequency",

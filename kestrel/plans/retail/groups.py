@@ -37,7 +37,13 @@ def history_detail(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame,
     the same aggregation, after the join shuffled them on txn_id; the
     aggregation keys include txn_id, so it needs no further exchange.
     """
-    receipts_ok = usable_receipts(shoppers, cards, receipts)
+    return history_detail_from(usable_receipts(shoppers, cards, receipts), receipt_lines,
+                               catalog, shelf_prices)
+
+
+def history_detail_from(receipts_ok: DataFrame, receipt_lines: DataFrame, catalog: DataFrame,
+                        shelf_prices: DataFrame) -> DataFrame:
+    """``history_detail`` from already selected usable receipts."""
     lines = counted_lines(receipts_ok, receipt_lines, catalog, shelf_prices)
     positive = (F.col("discount") > 0)
     return lines.groupBy("customer_id", "txn_id", "txn_date", "group_id").agg(
@@ -171,21 +177,50 @@ def group_metrics(detail: DataFrame, as_of=DEFAULT_AS_OF, margin_mode: str = "da
     ``margin_mode`` 'days' takes the margin over the last ``amount`` days,
     'count' over the latest ``amount`` purchases.  An amount of 0 selects
     nothing and gives no rows.
+
+    The period, churn, discount and margin-by-days metrics are all plain
+    aggregates over the same rows, so they come from one aggregation; only
+    stability, affinity and the margin over the latest purchases need their
+    own (bounded) windows.  Every branch is keyed by (customer, group), so the
+    final joins line up on the same partitioning.
     """
     if margin_mode not in ("days", "count"):
         raise ValueError("margin_mode must be 'days' or 'count'")
-    if periods is None:
-        periods = purchase_periods(detail)
-    margin = (group_margin_by_days(detail, as_of, amount) if margin_mode == "days"
-              else group_margin_by_count(detail, amount))
-    out = (periods
-           .join(group_affinity(detail, periods), KEY)
-           .join(group_churn(periods, as_of), KEY)
-           .join(group_stability(detail), KEY)
-           .join(margin, KEY)
-           .join(group_discounts(detail).drop("min_discount"), KEY)
-           .select(*KEY, "affinity", "churn_rate", "stability", "margin", "discount_share",
-                   "min_discount", "avg_paid_ratio"))
+    d = as_of_date(as_of)
+    positive_gross = F.col("gross") != 0
+    aggs = [F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+            F.count(F.lit(1)).alias("purchases"),
+            _min_discount(),
+            F.count_if(F.col("discounted")).alias("_discounted"),
+            F.avg(F.when(positive_gross, F.col("paid").cast("double")
+                         / F.col("gross").cast("double"))).alias("avg_paid_ratio")]
+    if margin_mode == "days":
+        in_window = F.col("txn_date").between(F.date_sub(d, amount), d)
+        aggs.append(F.coalesce(F.sum(F.when(in_window, F.col("paid") - F.col("cost"))),
+                               F.lit(0)).cast(AMOUNT_TYPE).alias("margin"))
+    combined = detail.groupBy(*KEY).agg(*aggs).select(
+        *KEY, "first_date", "last_date", "purchases",
+        ((F.datediff("last_date", "first_date") + 1) / F.col("purchases"))
+        .cast("double").alias("frequency"),
+        "min_discount",
+        (F.col("_discounted") / F.col("purchases")).cast("double").alias("discount_share"),
+        "avg_paid_ratio", *(["margin"] if margin_mode == "days" else []))
+    if periods is not None:
+        combined = combined.drop("first_date", "last_date", "purchases", "frequency",
+                                 "min_discount").join(
+            periods.select(*KEY, "first_date", "last_date", "purchases", "frequency",
+                           "min_discount"), KEY)
+    combined = combined.withColumn(
+        "churn_rate", (F.datediff(d, F.col("last_date")) / F.col("frequency")).cast("double"))
+    out = (combined
+           .join(group_affinity(detail, combined.select(*KEY, "first_date", "last_date",
+                                                        "purchases")), KEY)
+           .join(group_stability(detail), KEY))
+    if margin_mode == "count":
+        out = out.join(group_margin_by_count(detail, amount), KEY)
+    out = out.select(*KEY, "affinity", "churn_rate", "stability", "margin", "discount_share",
+                     "min_discount", "avg_paid_ratio")
     if amount == 0:
         out = out.where(F.lit(False))
     return out

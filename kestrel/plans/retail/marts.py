@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.materialize import materialize
 from kestrel.plans.retail import groups
 from kestrel.plans.retail.base import DEFAULT_AS_OF
 
@@ -32,12 +33,12 @@ def refresh_marts(spark: SparkSession, detail: DataFrame, root: str, as_of=DEFAU
     """Rebuild the three marts under ``root``; returns (mart, rows).
 
     ``detail`` is the purchase history with its discount facts
-    (``groups.history_detail``); it is checkpointed once so that every mart
-    reads the same computed rows, even if an executor is lost.
+    (``groups.history_detail``); it is written once so that every mart reads
+    the same computed rows, even if an executor is lost.
     """
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex
     vdir = f"{root.rstrip('/')}/versions/{version}"
-    facts = detail.checkpoint(eager=True)
+    facts = materialize(detail, "marts_detail")
     key = ["customer_id", "txn_id", "txn_date", "group_id"]
 
     groups.purchase_history(facts).write.parquet(f"{vdir}/purchase_history")

@@ -39,7 +39,7 @@ def block_completers(checks: DataFrame, tasks: DataFrame, xp: DataFrame,
     claims disqualifies; an empty block gives no rows."""
     earned = (xp.where(F.col("check_id").isNotNull())
                 .join(checks.select("check_id", "peer", "task", "check_date"), "check_id")
-                .join(F.broadcast(_block_tasks(tasks, pattern)), "task"))
+                .join(_block_tasks(tasks, pattern), "task"))
     per_peer = earned.groupBy("peer").agg(
         F.countDistinct("task").alias("_done"),
         F.first("_block_size").alias("_size"),

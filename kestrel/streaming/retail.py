@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.numbers import AMOUNT_TYPE, to_amount
-from kestrel.functions.rules import is_amount
 from kestrel.functions.times import parse_receipt_ts
 from kestrel.plans.retail.base import card_owners
 
@@ -26,7 +25,7 @@ def customer_totals_updates(receipt_stream: DataFrame, shoppers: DataFrame,
     the card owners.
     """
     typed = (receipt_stream
-             .where(F.col("txn_id").isNotNull() & is_amount(F.col("total")))
+             .where(F.col("txn_id").isNotNull())
              .select("txn_id", "card_id", to_amount(F.col("total")).alias("total"),
                      parse_receipt_ts(F.col("ts")).alias("ts"))
              .where(F.col("total").isNotNull() & F.col("ts").isNotNull())
