@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import pct_half_up
+from kestrel.operators.ranking import global_row_number
 from kestrel.plans.school.ledger import derive_ledger, friend_counts, points_balance
 from kestrel.plans.school.outcomes import FAILED, PASSED, check_outcomes
 from kestrel.plans.school.xp import total_xp
@@ -163,9 +164,12 @@ def task_prerequisites(tasks: DataFrame) -> DataFrame:
 def lucky_days(checks: DataFrame, reviews: DataFrame, n: int = 1) -> DataFrame:
     """(day, longest_run): days with at least n consecutive passed checks.
 
-    Finished checks with a human Start are ordered by their earliest Start
-    time, then check_id; a running count of failures numbers the runs of
-    passes (gaps and islands) and the longest run per day is kept.
+    Finished checks with a human Start are ordered by day, earliest Start
+    time, then check_id, and numbered with the distributed rank, so a busy
+    day is never one task.  A run of passes lies between two failures; each
+    day is closed by a virtual failure just before its first and after its
+    last check.  Numbering the failures the same way and joining each to the
+    next one gives every run's length as the distance between them.
     """
     starts = (reviews.where((F.col("stage") == "peer") & (F.col("state") == "Start")
                             & F.col("check_id").isNotNull())
@@ -174,11 +178,21 @@ def lucky_days(checks: DataFrame, reviews: DataFrame, n: int = 1) -> DataFrame:
                 .join(starts, "check_id")
                 .select(F.col("check_date").alias("day"), "check_id", "start_s",
                         (F.col("outcome") == PASSED).alias("ok")))
-    w = Window.partitionBy("day").orderBy(F.col("start_s").asc_nulls_last(), "check_id")
-    runs = finished.withColumn("_run", F.sum(F.when(F.col("ok"), 0).otherwise(1)).over(w))
-    lengths = (runs.where("ok").groupBy("day", "_run").agg(F.count(F.lit(1)).alias("_len"))
-                   .groupBy("day").agg(F.max("_len").cast("int").alias("longest_run")))
-    return lengths.where(F.col("longest_run") >= n)
+    ordered = global_row_number(
+        finished, [F.col("day"), F.col("start_s").asc_nulls_last(), F.col("check_id")], "pos")
+    bounds = ordered.groupBy("day").agg((F.min("pos") - 1).alias("lo"),
+                                        (F.max("pos") + 1).alias("hi"))
+    fences = (ordered.where(~F.col("ok")).select("day", "pos")
+              .unionByName(bounds.select("day", F.col("lo").alias("pos")))
+              .unionByName(bounds.select("day", F.col("hi").alias("pos"))))
+    numbered = global_row_number(fences, [F.col("day"), F.col("pos")], "idx")
+    following = numbered.select(F.col("day").alias("_day"), F.col("pos").alias("_next"),
+                                (F.col("idx") - 1).alias("idx"))
+    runs = (numbered.join(following, "idx")
+            .where(F.col("_day") == F.col("day"))
+            .select("day", (F.col("_next") - F.col("pos") - 1).alias("run")))
+    return (runs.groupBy("day").agg(F.max("run").cast("int").alias("longest_run"))
+                .where(F.col("longest_run") >= n))
 
 
 def check_success_rate(checks: DataFrame, reviews: DataFrame) -> DataFrame:
