@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import AMOUNT_TYPE
+from kestrel.operators.distinct import approx_distinct_counts
 from kestrel.plans.retail.base import (
     DEFAULT_AS_OF, as_of_date, counted_lines, group_names, usable_receipts,
 )
@@ -226,14 +227,13 @@ def group_metrics(detail: DataFrame, as_of=DEFAULT_AS_OF, margin_mode: str = "da
     return out
 
 
-def approx_group_buyers(detail: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers and receipts per group (HyperLogLog++ sketches).
+def approx_group_buyers(detail: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Approximate distinct buyers and receipts per group, for sizing campaigns.
 
-    The sketches merge map-side, so the shuffle carries one small sketch per
-    group and task whatever the data size.
+    Counts come from mergeable sketches (exact for small groups), so the
+    shuffle carries one small sketch per group and task.
     """
-    agg = detail.groupBy("group_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("buyers"),
-        F.approx_count_distinct("txn_id", rsd).alias("receipts"))
-    return agg.join(group_names(catalog), "group_id", "left").select(
+    counts = approx_distinct_counts(detail, ["group_id"],
+                                    {"buyers": "customer_id", "receipts": "txn_id"})
+    return counts.join(group_names(catalog), "group_id", "left").select(
         "group_id", "group_name", "buyers", "receipts")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import pct_half_up
+from kestrel.operators.distinct import approx_distinct_counts
 
 ENTRY, EXIT = 1, 2
 NOON_S = 12 * 3600
@@ -124,10 +125,11 @@ def long_breaks(attendance: DataFrame, as_of: dt.date, minutes: int = 60) -> Dat
                   .where(F.col("longest_break_s") > minutes * 60))
 
 
-def approx_daily_campus_peers(attendance: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(day, peers): approximate distinct peers entering per day (HyperLogLog++).
+def approx_daily_campus_peers(attendance: DataFrame) -> DataFrame:
+    """(day, peers): approximate distinct peers entering per day.
 
-    Repeats cannot change a distinct count, so rows are not de-duplicated.
+    Mergeable sketches per day (exact for small days); repeats cannot change
+    a distinct count, so rows are not de-duplicated.
     """
-    return (gate_events(attendance).where(F.col("state") == ENTRY)
-            .groupBy("day").agg(F.approx_count_distinct("peer", rsd).cast("long").alias("peers")))
+    entries = gate_events(attendance).where(F.col("state") == ENTRY)
+    return approx_distinct_counts(entries, ["day"], {"peers": "peer"})
