@@ -37,24 +37,37 @@ RELATIONS = [
 ]
 
 
-def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """(table_name, key_value, n, differing) for repeated keys and for null keys.
+def _keyed_rows(df: DataFrame, table: str, key: str) -> DataFrame:
+    """(table_name, key_value, row) with the whole row as JSON text."""
+    return df.select(F.lit(table).alias("table_name"),
+                     F.col(key).cast("string").alias("key_value"),
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+
 
-    ``differing`` compares the least and greatest whole row of the key with a
-    null-safe equality, so the check is two partial aggregates, not a
-    collection of the rows.
+def _duplicates(rows: DataFrame) -> DataFrame:
+    """Repeated and null keys from (table_name, key_value, row) rows.
+
+    ``differing`` compares the least and greatest row text of the key, so the
+    check is two partial aggregates rather than a collection of the rows.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    grouped = rows.groupBy("table_name", "key_value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row").alias("_lo"), F.max("row").alias("_hi"))
     return (grouped.where((F.col("n") >= 2) | F.col("key_value").isNull())
-                   .select(F.lit(table).alias("table_name"), "key_value", "n",
-                           (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing")))
+                   .select("table_name", "key_value", "n",
+                           (F.col("_lo") != F.col("_hi")).alias("differing")))
+
+
+def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
+    """(table_name, key_value, n, differing) for repeated keys and for null keys."""
+    return _duplicates(_keyed_rows(df, table, key))
 
 
 def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName,
-                  [duplicate_keys(tables[t], t, k) for t, k in DECLARED_KEYS.items()])
+    """All declared keys in one aggregation: the tables' rows are tagged and
+    unioned first, so the audit is a single shuffle whatever the table count."""
+    rows = reduce(DataFrame.unionByName,
+                  [_keyed_rows(tables[t], t, k) for t, k in DECLARED_KEYS.items()])
+    return _duplicates(rows)
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -68,10 +81,30 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
 
 
 def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """(child, parent, orphans) for each declared relation, zeros included."""
-    parts = [orphans(tables[ct], cc, tables[pt], pc)
-             .agg(F.count(F.lit(1)).alias("orphans"))
-             .select(F.lit(f"{ct}.{cc}").alias("child"), F.lit(f"{pt}.{pc}").alias("parent"),
-                     "orphans")
-             for ct, cc, pt, pc in RELATIONS]
-    return reduce(DataFrame.unionByName, parts)
+    """(child, parent, orphans) for each declared relation, zeros included.
+
+    Child values of every relation and the distinct keys of every parent are
+    tagged and unioned, so all relations are checked by one anti-join on
+    (parent, value) and one aggregation.  Values are compared as text, which
+    is exact for the string and integer keys involved.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    children = []
+    for ct, cc, pt, pc in RELATIONS:
+        child = tables[ct]
+        if isinstance(child.schema[cc].dataType, ArrayType):
+            child = child.select(F.explode(cc).alias(cc))
+        children.append(child.select(F.lit(f"{ct}.{cc}").alias("child"),
+                                     F.lit(f"{pt}.{pc}").alias("parent"),
+                                     F.col(cc).cast("string").alias("_v")))
+    parents = reduce(DataFrame.unionByName, [
+        tables[pt].select(F.lit(f"{pt}.{pc}").alias("parent"), F.col(pc).cast("string").alias("_v"))
+        for pt, pc in sorted({(pt, pc) for _, _, pt, pc in RELATIONS})]).distinct()
+    counts = (reduce(DataFrame.unionByName, children)
+              .where(F.col("_v").isNotNull())
+              .join(parents, ["parent", "_v"], "left_anti")
+              .groupBy("child", "parent").agg(F.count(F.lit(1)).alias("_n")))
+    relations = spark.createDataFrame([(f"{ct}.{cc}", f"{pt}.{pc}") for ct, cc, pt, pc in RELATIONS],
+                                      "child string, parent string")
+    return relations.join(counts, ["child", "parent"], "left").select(
+        "child", "parent", F.coalesce("_n", F.lit(0)).cast("long").alias("orphans"))
