@@ -93,12 +93,12 @@ def award_xp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_xp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every claim, write accepted and rejected claims to their own
-    tables, and return the judged claims."""
-    judged = xpmod.gate_xp(*(_t(spark, tables_dir, n) for n in ("xp", "checks", "reviews", "tasks")))
+    """Decide every claim, write accepted and rejected claims to their own
+    tables, and return the decided claims."""
+    decided = xpmod.gate_xp(*(_t(spark, tables_dir, n) for n in ("xp", "checks", "reviews", "tasks")))
     root = new_work_dir(spark, "gate_xp")
-    path = f"{root}/judged"
-    judged.write.parquet(path)
+    path = f"{root}/decided"
+    decided.write.parquet(path)
     stored = spark.read.parquet(path)
     xpmod.write_gated(stored, f"{root}/xp_accepted", f"{root}/xp_rejected")
     return stored

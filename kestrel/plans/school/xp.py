@@ -60,27 +60,27 @@ def award_xp(checks: DataFrame, reviews: DataFrame, tasks: DataFrame, xp: DataFr
 
 
 def gate_xp(xp: DataFrame, checks: DataFrame, reviews: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Judge each XP claim: (id, check_id, amount, accepted, reason).
+    """Decide each XP claim: (id, check_id, amount, accepted, reason).
 
     The first reason that applies: 'check_not_passed' (null, unknown or not
     passed check), 'amount_null', 'negative', 'over_cap' (above the task's
     max_xp; no cap when it is null or the task is unknown), else 'ok'.
     """
     outcomes = check_outcomes(checks, reviews).select("check_id", "task", "outcome")
-    judged = (xp.join(outcomes, "check_id", "left")
+    decided = (xp.join(outcomes, "check_id", "left")
                 .join(tasks.select("task", "max_xp"), "task", "left"))
     reason = (F.when(F.col("outcome").isNull() | (F.col("outcome") != PASSED), "check_not_passed")
                .when(F.col("amount").isNull(), "amount_null")
                .when(F.col("amount") < 0, "negative")
                .when(F.col("max_xp").isNotNull() & (F.col("amount") > F.col("max_xp")), "over_cap")
                .otherwise("ok"))
-    return judged.select("id", "check_id", "amount", (reason == "ok").alias("accepted"),
+    return decided.select("id", "check_id", "amount", (reason == "ok").alias("accepted"),
                          reason.alias("reason"))
 
 
-def write_gated(judged: DataFrame, accepted_path: str, rejected_path: str) -> None:
+def write_gated(decided: DataFrame, accepted_path: str, rejected_path: str) -> None:
     """Write accepted claims as XP rows and rejected claims with reasons to a quarantine."""
-    judged.where(F.col("accepted")).select("id", "check_id", "amount") \
+    decided.where(F.col("accepted")).select("id", "check_id", "amount") \
           .write.mode("overwrite").parquet(accepted_path)
-    judged.where(~F.col("accepted")).select("id", "check_id", "amount", "reason") \
+    decided.where(~F.col("accepted")).select("id", "check_id", "amount", "reason") \
           .write.mode("overwrite").parquet(rejected_path)
