@@ -57,7 +57,10 @@ def test_ledger_update_in_two_batches_equals_one(spark):
     checks, reviews = load_table(spark, d, "checks"), load_table(spark, d, "reviews")
     empty = ledger.derive_ledger(checks, reviews).limit(0)
     once = ledger.apply_points(empty, reviews, checks)
-    first, second = reviews.randomSplit([0.5, 0.5], seed=3)
+    # split by event: copies of an event share its id and stay in one batch
+    middle = reviews.agg(F.percentile_approx("id", 0.5)).first()[0]
+    first = reviews.where(F.col("id") <= middle)
+    second = reviews.where(F.col("id") > middle)
     twice = ledger.apply_points(ledger.apply_points(empty, first, checks), second, checks)
     cols = ["reviewer", "reviewee", "points"]
     assert_same_rows(rows_of(once.toPandas(), cols), rows_of(twice.toPandas(), cols), "ledger")
