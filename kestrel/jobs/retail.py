@@ -136,8 +136,10 @@ def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offers_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _offer_inputs(spark, tables_dir)
-    profile = customers.profile_from_receipts(
-        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
+    # the offer needs only each customer's primary store, not the segments
+    profile = customers.primary_store_by_share(
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF))
+    ).withColumnRenamed("store_id", "primary_store")
     lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
     return offers.offers_cross_sell(
         profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,

@@ -163,7 +163,8 @@ def offers_cross_sell(profile: DataFrame, metrics: DataFrame, lines: DataFrame,
                       margin_pct: float = 500, max_sku_share: float = 1) -> DataFrame:
     """Cross-sell offer on top-margin SKUs of the customer's favourite groups.
 
-    ``lines`` are the counted receipt lines.  A SKU is offered when
+    ``profile`` needs customer_id and primary_store; ``lines`` are the counted
+    receipt lines.  A SKU is offered when
     margin_pct * (retail - purchase) / retail >= depth and the customer's
     receipts holding it number at least one and at most max_sku_share x the
     group's purchases.
