@@ -102,14 +102,37 @@ def _offer_inputs(spark: SparkSession, tables_dir: str):
     return locals()
 
 
-def offers_average_check_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _offer_inputs(spark, tables_dir)
+def _check_period(i) -> DataFrame:
     return offers.offers_average_check_period(
         i["usable"], i["metrics"], i["catalog"], first=dt.date(2018, 1, 8),
         last=dt.date(2022, 9, 9), factor=1.2, max_churn=25, max_discount_share=0.16,
         margin_pct=0.6)
 
 
+def _visits(i) -> DataFrame:
+    parts = customers.customer_metric_parts(
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
+    return offers.offers_visits(
+        parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
+        start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1,
+        max_churn=0.5, max_discount_share=0.35, margin_pct=30)
+
+
+def _cross_sell(i) -> DataFrame:
+    # the offer needs only each customer's primary store, not the segments
+    profile = customers.primary_store_by_share(
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF))
+    ).withColumnRenamed("store_id", "primary_store")
+    lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
+    return offers.offers_cross_sell(
+        profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,
+        max_churn=0.5, max_stability=1, margin_pct=500, max_sku_share=1)
+
+
+def offers_average_check_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _check_period(_offer_inputs(spark, tables_dir))
+
+
 def offers_average_check_last_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _offer_inputs(spark, tables_dir)
     return offers.offers_average_check_last_n(
@@ -125,31 +148,18 @@ def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str
 
 
 def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _offer_inputs(spark, tables_dir)
-    parts = customers.customer_metric_parts(
-        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
-    return offers.offers_visits(
-        parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
-        start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1,
-        max_churn=0.5, max_discount_share=0.35, margin_pct=30)
+    return _visits(_offer_inputs(spark, tables_dir))
 
 
 def offers_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _offer_inputs(spark, tables_dir)
-    # the offer needs only each customer's primary store, not the segments
-    profile = customers.primary_store_by_share(
-        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF))
-    ).withColumnRenamed("store_id", "primary_store")
-    lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
-    return offers.offers_cross_sell(
-        profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,
-        max_churn=0.5, max_stability=1, margin_pct=500, max_sku_share=1)
+    return _cross_sell(_offer_inputs(spark, tables_dir))
 
 
 def offer_campaign_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.offer_campaign(offers_average_check_period(spark, tables_dir),
-                                 offers_visits(spark, tables_dir),
-                                 offers_cross_sell(spark, tables_dir))
+    """The three offers of a campaign from one shared set of inputs."""
+    i = _offer_inputs(spark, tables_dir)
+    i["metrics"] = materialize(i["metrics"], "group_metrics")
+    return offers.offer_campaign(_check_period(i), _visits(i), _cross_sell(i))
 
 
 def offer_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
