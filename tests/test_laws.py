@@ -64,3 +64,12 @@ def test_ledger_update_in_two_batches_equals_one(spark):
     twice = ledger.apply_points(ledger.apply_points(empty, first, checks), second, checks)
     cols = ["reviewer", "reviewee", "points"]
     assert_same_rows(rows_of(once.toPandas(), cols), rows_of(twice.toPandas(), cols), "ledger")
+
+
+def test_campaign_holds_every_offer(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    campaign = retail.offer_campaign(spark, d)
+    kinds = {r["kind"]: r["count"] for r in campaign.groupBy("kind").count().collect()}
+    assert kinds.get("check", 0) == retail.offers_average_check_period(spark, d).count()
+    assert kinds.get("visits", 0) == retail.offers_visits(spark, d).count()
+    assert kinds.get("cross_sell", 0) == retail.offers_cross_sell(spark, d).count()
