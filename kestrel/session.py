@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,11 +37,11 @@ def build_session(master: str = "local[*]", app_name: str = "kestrel",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only a local-mode session without that setting gets a fresh
-    private folder, which is then registered as its checkpoint directory; a
-    cluster session without it is an error, because a machine-local folder is
-    not visible to other executors.
+    It is read from ``spark.checkpoint.dir`` or, where that is unset, from the
+    context's checkpoint directory.  Only a local-mode session with neither
+    gets a fresh private folder, registered as the context's checkpoint
+    directory; a cluster session without one is an error, because a
+    machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -50,19 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, never-reused folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/kestrel/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, never-reused path under the checkpoint root for one run of a job.
+
+    The folder itself is created by whatever writes to it, so that it appears
+    on the file system the path belongs to.
+    """
+    return f"{checkpoint_root(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -25,10 +24,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[*]", "kestrel-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="kestrel-test-ckpt-")
-        session.sparkContext.setCheckpointDir(ckpt)
-        session.conf.set("spark.checkpoint.dir", ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
