@@ -6,10 +6,12 @@ returns a DataFrame with one row per document, vector, page or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing
+from kestrel.llm import mixing, pieces
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
 
@@ -19,3 +21,17 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = mixing.measured(load_table(spark, tables_dir, "documents")).select("doc_id", "mix")
     mixed = mixing.mix_sources(materialize(docs, "measured"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and of the text decoded from them.
+
+    ``model_file`` is the 32k piece model in ``TOKENIZER_DIR`` unless given.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = pieces.encode_texts(load_table(spark, tables_dir, "documents"), model_file)
+    listed = F.concat_ws(",", F.col("piece_ids").cast("array<string>"))
+    return docs.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                       F.sha2(listed, 256).alias("ids_sha256"),
+                       F.sha2(pieces.decoded(F.col("piece_ids"), model_file), 256)
+                       .alias("decoded_sha256"))
