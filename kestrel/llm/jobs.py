@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, pieces
+from kestrel.llm import files, mixing, pieces, token_files, warc
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
 
@@ -35,3 +35,25 @@ def encode_pieces(spark: SparkSession, tables_dir: str, model_file: str | None =
                        F.sha2(listed, 256).alias("ids_sha256"),
                        F.sha2(pieces.decoded(F.col("piece_ids"), model_file), 256)
                        .alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and list the records read back from them."""
+    archives = warc.write_archives(load_table(spark, tables_dir, "pages"),
+                                   files.shared_folder(spark, "warc"))
+    return warc.read_archives(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None,
+                      end_id: int = 2) -> DataFrame:
+    """Write all documents as token ids and list the documents read back from the files.
+
+    ``tokenizer_file`` is the 49k word tokenizer in ``TOKENIZER_DIR`` unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    written = token_files.write_tokens(load_table(spark, tables_dir, "documents"), tokenizer_file,
+                                       files.shared_folder(spark, "tokens"), end_id)
+    return token_files.read_tokens(written).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
+        token_files.crc32(F.col("ids")).alias("ids_crc32"))
