@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import files, mixing, pieces, token_files, warc
+from kestrel.llm import chat, files, mixing, pieces, token_files, warc
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
 
@@ -57,3 +57,12 @@ def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str
     return token_files.read_tokens(written).select(
         "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
         token_files.crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def format_chats(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Format conversations for training and list what is read back from the result.
+
+    ``tokenizer_file`` is the 50k byte tokenizer in ``TOKENIZER_DIR`` unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chat.conversation_digests(chat.format_conversations(turns, tokenizer_file), tokenizer_file)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import re
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,10 @@ class PieceCodec:
         return pa.array(self.model.encode([t.as_py() or "" for t in texts]), pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        return pa.array([self.model.decode(row.as_py() or []) for row in ids], pa.string())
+        flat, lengths = ids.flatten().to_numpy(), ids.fill_null([]).value_lengths().to_numpy()
+        ends = np.cumsum(lengths)
+        return pa.array((self.model.decode(flat[end - length:end].tolist())
+                         for end, length in zip(ends, lengths)), pa.string())
 
 
 @functools.cache
