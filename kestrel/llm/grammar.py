@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 
 BIN_BITS = 20
-ROUNDS = 10
-PAIRS_PER_ROUND = 1024
+ROUNDS = 6
+SLICE = 1 << 20
+PAIRS_PER_ROUND = 2048
 #: A pair must save more than its rule takes.
 LEAST_COUNT = 8
 
@@ -43,19 +44,28 @@ class Grammar(NamedTuple):
         return symbols
 
 
-def _frequent(keys: np.ndarray, bins: np.ndarray, first: int, end_id: int,
-              most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bins that hold a frequent pair, and the pair of each.
+def _binned(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bin of each pair, the number of pairs in each bin, and one pair of each bin.
 
-    Pairs are counted in hashed bins.  A bin may count several pairs, which can
-    only make a choice less good, never a result wrong.
+    A bin may count several pairs, which can only make a choice less good,
+    never a result wrong.
     """
-    counts = np.bincount(bins, minlength=1 << BIN_BITS)
-    top = np.argpartition(counts, -most)[-most:]
-    top = np.sort(top[counts[top] >= LEAST_COUNT])
-    owner = np.zeros(1 << BIN_BITS, np.int64)
-    owner[bins] = keys
-    return top[(owner[top] >> 32) != end_id], owner
+    bins = np.empty(len(symbols) - 1, np.int32)
+    counts, owner = np.zeros(1 << BIN_BITS, np.int64), np.zeros(1 << BIN_BITS, np.int64)
+    for at in range(0, len(bins), SLICE):
+        keys = _keys(symbols, slice(at, min(at + SLICE, len(bins))))
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        own = bins[at:at + SLICE] = mixed >> np.uint64(64 - BIN_BITS)
+        own = own.astype(np.int64)
+        counts += np.bincount(own, minlength=1 << BIN_BITS)
+        owner[own] = keys
+    return bins, counts, owner
+
+
+def _keys(symbols: np.ndarray, at) -> np.ndarray:
+    """Pairs as single numbers, for a slice or an array of positions."""
+    after = slice(at.start + 1, at.stop + 1) if isinstance(at, slice) else at + 1
+    return (symbols[at].astype(np.int64) << 32) | symbols[after]
 
 
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
@@ -64,7 +74,7 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
     No rule begins with ``end_id``, so what follows an end always starts a new
     symbol and each document has symbols of its own.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     first = following = int(symbols.max(initial=0)) + 1
     # Two bytes a symbol are kept where the ids themselves fit.
     room = (1 << 16 if first < 1 << 16 else 1 << 31) - first
@@ -73,16 +83,15 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
         most = min(PAIRS_PER_ROUND, room - len(rules))
         if most <= 0 or len(symbols) < 2:
             break
-        keys = (symbols[:-1] << 32) | symbols[1:]
-        bins = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                >> np.uint64(64 - BIN_BITS)).astype(np.int64)
-        top, owner = _frequent(keys, bins, first, end_id, most)
+        bins, counts, owner = _binned(symbols)
+        top = np.argpartition(counts, -most)[-most:]
+        top = np.sort(top[(counts[top] >= LEAST_COUNT) & (owner[top] >> 32 != end_id)])
         if not len(top):
             break
-        symbol_of = np.zeros(1 << BIN_BITS, np.int64)
+        symbol_of = np.zeros(1 << BIN_BITS, np.int32)
         symbol_of[top] = following + np.arange(len(top))
         at = np.flatnonzero(symbol_of[bins])
-        at = at[owner[bins[at]] == keys[at]]
+        at = at[owner[bins[at]] == _keys(symbols, at)]
         # Of pairs that overlap, every second one from the left is replaced.
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))

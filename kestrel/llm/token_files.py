@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -38,6 +39,8 @@ MAGIC = b"TOKENS1\n"
 SHARD_TOKENS = 8_000_000
 #: Ids of whole documents that are decoded at once.
 READ_TOKENS = 2_000_000
+#: Letters of which most words consist: those of ASCII and Latin-1.
+LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha()]
 
 
 def _words(text: str) -> list[str]:
@@ -48,7 +51,8 @@ class WordCodec:
     """Encodes with a tokenizers file, loaded once per Python process.
 
     Where the tokenizer drops white space, so that no token reaches across it,
-    each distinct word is encoded once.
+    each distinct word is encoded once.  Words of plain letters go straight to
+    the tokenizer's model, in the form its other steps would give them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,11 +60,35 @@ class WordCodec:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         probe = "Be, 'tis 12 \n\n (re)ad -- it's  é́ x "
         self.by_word = self._ids([probe])[0] == [i for ids in self._ids(_words(probe)) for i in ids]
-        self.table = SegmentTable(self._ids)
+        self.forms = {ord(c): form for c in LETTERS if (form := self._form(c))}
+        self.plain = re.compile(f"([{''.join(map(chr, self.forms)) or '^'}]+)([,.]?)")
+        self.table = SegmentTable(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _form(self, letter: str) -> str | None:
+        """What the model gets for a letter, if a run of letters stays in one piece."""
+        steps = self.tokenizer
+        split = lambda text: [p for p, _ in steps.pre_tokenizer.pre_tokenize_str(
+            steps.normalizer.normalize_str(text) if steps.normalizer else text)]
+        one, run = split(letter), split(f"a{letter}{letter}z")
+        return one[0] if len(one) == 1 and run == [f"a{one[0] * 2}z"] else None
+
+    def _run_ids(self, run: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(run.translate(self.forms))]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        found, rest = [], []
+        signs = {"": [], ",": self._ids([","])[0], ".": self._ids(["."])[0]}
+        for word in words:
+            plain = self.plain.fullmatch(word)
+            found.append(self._run_ids(plain[1]) + signs[plain[2]] if plain else None)
+            if not plain:
+                rest.append(word)
+        others = iter(self._ids(rest))
+        return [next(others) if ids is None else ids for ids in found]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.by_word:
             return id_lists(texts, _words, self.table)
