@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 BIN_BITS = 20
-ROUNDS = 6
+ROUNDS = 5
 SLICE = 1 << 20
 PAIRS_PER_ROUND = 2048
 #: A pair must save more than its rule takes.

@@ -36,7 +36,7 @@ from kestrel.session import shuffle_partitions
 
 MAGIC = b"TOKENS1\n"
 #: A shard is closed after this many ids.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 #: Ids of whole documents that are decoded at once.
 READ_TOKENS = 2_000_000
 #: Letters of which most words consist: those of ASCII and Latin-1.
