@@ -71,8 +71,7 @@ def _keys(symbols: np.ndarray, at) -> np.ndarray:
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
     """The symbols for ``ids`` and their grammar.
 
-    No rule begins with ``end_id``, so what follows an end always starts a new
-    symbol and each document has symbols of its own.
+    No rule holds ``end_id``, so each document has symbols of its own.
     """
     symbols = ids.astype(np.int32)
     first = following = int(symbols.max(initial=0)) + 1
@@ -85,7 +84,8 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
             break
         bins, counts, owner = _binned(symbols)
         top = np.argpartition(counts, -most)[-most:]
-        top = np.sort(top[(counts[top] >= LEAST_COUNT) & (owner[top] >> 32 != end_id)])
+        top = np.sort(top[(counts[top] >= LEAST_COUNT) & (owner[top] >> 32 != end_id)
+                          & (owner[top] & 0xFFFFFFFF != end_id)])
         if not len(top):
             break
         symbol_of = np.zeros(1 << BIN_BITS, np.int32)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import chat, files, mixing, pieces, token_files, warc
+from kestrel.llm import chat, files, mixing, pieces, quality, token_files, toxicity, warc
+from kestrel.llm.words import held_out
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
 
@@ -66,3 +67,30 @@ def format_chats(turns: DataFrame, tokenizer_file: str | None = None) -> DataFra
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return chat.conversation_digests(chat.format_conversations(turns, tokenizer_file), tokenizer_file)
+
+
+def _scored(docs: DataFrame, left_out: tuple[int, int], threshold: float) -> DataFrame:
+    return docs.select("doc_id", held_out(F.col("doc_id"), *left_out).alias("held_out"), "score",
+                       (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str, left_out: tuple[int, int] = (4, 2),
+                   threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document by a model that never saw the labels of those left out.
+
+    ``left_out`` is (divisor, remainder) of the CRC-32 of doc_id as text.
+    """
+    docs = load_table(spark, tables_dir, "documents")
+    model = toxicity.fit(docs, load_table(spark, tables_dir, "labels"), left_out=left_out)
+    return _scored(toxicity.with_score(docs, model), left_out, threshold)
+
+
+def score_quality(spark: SparkSession, tables_dir: str, left_out: tuple[int, int] = (3, 1),
+                  threshold: float = 0.5) -> DataFrame:
+    """Quality of every document by a model that never saw the labels of those left out.
+
+    ``left_out`` is (divisor, remainder) of the CRC-32 of doc_id as text.
+    """
+    docs = load_table(spark, tables_dir, "documents")
+    model = quality.fit(docs, load_table(spark, tables_dir, "labels"), left_out=left_out)
+    return _scored(quality.with_score(docs, model), left_out, threshold)

@@ -18,9 +18,10 @@ GATHERED_WORDS = 100_000
 class WordVectors(dict):
     """Maps each word to its row; ``vectors`` computes the rows of new words."""
 
-    def __init__(self, vectors: Callable[[list[str]], np.ndarray], width: int):
+    def __init__(self, vectors: Callable[[list[str]], np.ndarray], width: int,
+                 split: Callable[[str], list[str]] = str.split):
         super().__init__()
-        self.vectors, self.width = vectors, width
+        self.vectors, self.width, self.split = vectors, width, split
         self.reset()
 
     def reset(self) -> None:
@@ -34,12 +35,12 @@ class WordVectors(dict):
         return row
 
     def sums(self, texts: list[str]) -> np.ndarray:
-        """For each text, the sum of its words' rows; words are parted by white space."""
+        """For each text, the sum of its words' rows."""
         if len(self) > segments.MAX_SEGMENTS:
             self.reset()
         words, counts = [], []
         for text in texts:
-            found = text.split()
+            found = self.split(text)
             words += found
             counts.append(len(found))
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
