@@ -14,9 +14,9 @@ import pyarrow as pa
 
 #: A table that has grown beyond this many segments starts afresh, which bounds
 #: its memory and changes no result.
-MAX_SEGMENTS = 700_000
+MAX_SEGMENTS = 250_000
 #: Characters of text that are looked up at once.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -36,9 +36,11 @@ from kestrel.session import shuffle_partitions
 
 MAGIC = b"TOKENS1\n"
 #: A shard is closed after this many ids.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: Ids of whole documents that are decoded at once.
-READ_TOKENS = 2_000_000
+READ_TOKENS = 1_000_000
+#: Documents that are encoded at once.
+ENCODED_DOCS = 500
 #: Letters of which most words consist: those of ASCII and Latin-1.
 LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha()]
 
@@ -174,7 +176,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int)
                 "shard": pa.array([shard], pa.int32()), "part": pa.array([part], pa.int32()),
                 "file": [_write(folder, doc_ids, ids, end_id)], "n_tokens": [size]})
 
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_DOCS) for b in batches
+                      for at in range(0, b.num_rows, ENCODED_DOCS)):
             lists = codec(tokenizer_file).encode(batch.column(1))
             flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
             for doc_id, one in zip(batch.column(0).to_pylist(), np.split(flat, ends[:-1])):

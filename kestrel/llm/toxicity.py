@@ -12,6 +12,7 @@ score of a text, and each distinct word is computed once per task.
 from __future__ import annotations
 
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ STEPS, RATE, DECAY = 60, 0.03, 1e-5
 #: average; all others would only learn the noise of the sample.
 LEAST_SIGNAL = 7.0
 #: Labelled documents that a model is trained on at most.
-SAMPLE = 6000
+SAMPLE = 3000
 
 
 def subwords(word: str) -> list[int]:
@@ -67,11 +68,12 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> SubwordModel:
     """Fit embeddings and softmax layer together by gradient steps over all texts (Adam)."""
     rows: dict[str, int] = {}
     words = [np.array([rows.setdefault(w, len(rows)) for w in t.split()], np.int64) for t in texts]
-    grams = [subwords(w) for w in rows]
-    sizes = np.array([len(g) for g in grams], np.int64)
-    gram = np.fromiter((g for own in grams for g in own), np.int64, int(sizes.sum()))
-    gram_word = np.repeat(np.arange(len(grams)), sizes)
-    gram_share = 1.0 / np.repeat(sizes, sizes)
+    gathered, ends = array("i"), array("q")
+    for w in rows:
+        gathered.extend(subwords(w))
+        ends.append(len(gathered))
+    gram, sizes, n_words = np.array(gathered), np.diff(np.array(ends), prepend=0), len(rows)
+    gram_word = np.repeat(np.arange(n_words, dtype=np.int32), sizes)
     # One entry per text and distinct word, with the word's share of the text.
     entries = [np.unique(w[sizes[w] > 0], return_counts=True) for w in words]
     text = np.repeat(np.arange(len(texts)), [len(u) for u, _ in entries])
@@ -79,11 +81,12 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> SubwordModel:
     share = np.concatenate([c / c.sum() for _, c in entries]) if entries else np.zeros(0)
     share = share * SCALE
     rate = labels.mean() if len(labels) else 0.0
-    seen, toxic = (np.bincount(gram, np.bincount(word, weight, len(grams))[gram_word], BUCKETS)
+    seen, toxic = (np.bincount(gram, np.bincount(word, weight, n_words)[gram_word], BUCKETS)
                    for weight in (None, labels[text]))
     signal = np.abs(toxic - rate * seen) / np.sqrt(np.maximum(seen, 1) * max(rate * (1 - rate), 1e-9))
     telling = signal[gram] >= LEAST_SIGNAL
-    gram, gram_word, gram_share = gram[telling], gram_word[telling], gram_share[telling]
+    gram, gram_word = gram[telling], gram_word[telling]
+    gram_share = 1.0 / sizes[gram_word]
     random = np.random.default_rng(seed)
     parts = [np.zeros((BUCKETS, WIDTH)), random.normal(0, 0.5, (WIDTH, 2)),
              # A text that says nothing scores as the average text does.
@@ -96,11 +99,11 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> SubwordModel:
         outputs = embeddings @ layer
         logits = np.empty((len(texts), 2))
         for k in (0, 1):
-            of_word = np.bincount(gram_word, outputs[gram, k] * gram_share, len(grams))
+            of_word = np.bincount(gram_word, outputs[gram, k] * gram_share, n_words)
             logits[:, k] = bias[k] + np.bincount(text, of_word[word] * share, len(texts))
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(texts)
-        of_gram = np.stack([np.bincount(gram, np.bincount(word, error[text, k] * share, len(grams))[gram_word]
+        of_gram = np.stack([np.bincount(gram, np.bincount(word, error[text, k] * share, n_words)[gram_word]
                                         * gram_share, BUCKETS) for k in (0, 1)], axis=1)
         slopes = [of_gram @ layer.T + DECAY * embeddings, embeddings.T @ of_gram + DECAY * layer, error.sum(axis=0)]
         for p, m, v, g in zip(parts, first, second, slopes):
