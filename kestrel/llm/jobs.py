@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import chat, files, mixing, pieces, quality, token_files, toxicity, warc
+from kestrel.llm import chat, files, mixing, overlap, pieces, quality, token_files, toxicity, warc
 from kestrel.llm.words import held_out
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
@@ -94,3 +94,8 @@ def score_quality(spark: SparkSession, tables_dir: str, left_out: tuple[int, int
     docs = load_table(spark, tables_dir, "documents")
     model = quality.fit(docs, load_table(spark, tables_dir, "labels"), left_out=left_out)
     return _scored(quality.with_score(docs, model), left_out, threshold)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by word shingles that it shares with others."""
+    return overlap.near_duplicates(load_table(spark, tables_dir, "documents"))
