@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import chat, files, mixing, overlap, pieces, quality, token_files, toxicity, warc
+from kestrel.llm import (chat, files, knn, mixing, overlap, pieces, quality, token_files, toxicity, vectors,
+                         warc)
 from kestrel.llm.words import held_out
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
@@ -99,3 +100,15 @@ def score_quality(spark: SparkSession, tables_dir: str, left_out: tuple[int, int
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document by word shingles that it shares with others."""
     return overlap.near_duplicates(load_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+    """The ``k`` highest inner products of every ``every``-th vector with all others.
+
+    Components are compared as whole 256ths.
+    """
+    found = vectors.usable(load_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    data = found.select(F.col("vec_id").alias("id"),
+                        F.transform("embedding", lambda x: F.floor(256 * x).cast("double")).alias("vector"))
+    best = knn.top_k(data.where(F.col("id") % every == 0), data, k, whole=True)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
