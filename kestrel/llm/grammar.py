@@ -44,22 +44,20 @@ class Grammar(NamedTuple):
         return symbols
 
 
-def _binned(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bin of each pair, the number of pairs in each bin, and one pair of each bin.
+def _binned(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of each pair, and the number of pairs in each bin.
 
     A bin may count several pairs, which can only make a choice less good,
     never a result wrong.
     """
-    bins = np.empty(len(symbols) - 1, np.int32)
-    counts, owner = np.zeros(1 << BIN_BITS, np.int64), np.zeros(1 << BIN_BITS, np.int64)
+    bins, counts = np.empty(len(symbols) - 1, np.int32), np.zeros(1 << BIN_BITS, np.int64)
     for at in range(0, len(bins), SLICE):
-        keys = _keys(symbols, slice(at, min(at + SLICE, len(bins))))
-        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        own = bins[at:at + SLICE] = mixed >> np.uint64(64 - BIN_BITS)
-        own = own.astype(np.int64)
-        counts += np.bincount(own, minlength=1 << BIN_BITS)
-        owner[own] = keys
-    return bins, counts, owner
+        keys = _keys(symbols, slice(at, min(at + SLICE, len(bins)))).view(np.uint64)
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys >>= np.uint64(64 - BIN_BITS)
+        bins[at:at + SLICE] = keys
+        counts += np.bincount(keys.view(np.int64), minlength=1 << BIN_BITS)
+    return bins, counts
 
 
 def _keys(symbols: np.ndarray, at) -> np.ndarray:
@@ -82,16 +80,21 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
         most = min(PAIRS_PER_ROUND, room - len(rules))
         if most <= 0 or len(symbols) < 2:
             break
-        bins, counts, owner = _binned(symbols)
+        bins, counts = _binned(symbols)
         top = np.argpartition(counts, -most)[-most:]
-        top = np.sort(top[(counts[top] >= LEAST_COUNT) & (owner[top] >> 32 != end_id)
-                          & (owner[top] & 0xFFFFFFFF != end_id)])
+        chosen = np.zeros(1 << BIN_BITS, bool)
+        chosen[top[counts[top] >= LEAST_COUNT]] = True
+        at = np.flatnonzero(chosen[bins])
+        # A bin's new symbol stands for one of its pairs.
+        keys, owner = _keys(symbols, at), np.zeros(1 << BIN_BITS, np.int64)
+        owner[bins[at]] = keys
+        at = at[owner[bins[at]] == keys]
+        top = np.flatnonzero(chosen & (owner >> 32 != end_id) & (owner & 0xFFFFFFFF != end_id))
         if not len(top):
             break
         symbol_of = np.zeros(1 << BIN_BITS, np.int32)
         symbol_of[top] = following + np.arange(len(top))
-        at = np.flatnonzero(symbol_of[bins])
-        at = at[owner[bins[at]] == _keys(symbols, at)]
+        at = at[symbol_of[bins[at]] > 0]
         # Of pairs that overlap, every second one from the left is replaced.
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))

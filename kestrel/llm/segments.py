@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: A table that has grown beyond this many segments starts afresh, which bounds
 #: its memory and changes no result.
-MAX_SEGMENTS = 250_000
+MAX_SEGMENTS = 300_000
 #: Characters of text that are looked up at once.
 SLICE_CHARS = 1_000_000
 

@@ -41,6 +41,8 @@ SHARD_TOKENS = 2_000_000
 READ_TOKENS = 1_000_000
 #: Documents that are encoded at once.
 ENCODED_DOCS = 500
+#: Runs of letters whose ids are kept; more of them start a new table.
+MAX_RUNS = 100_000
 #: Letters of which most words consist: those of ASCII and Latin-1.
 LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha()]
 
@@ -64,6 +66,7 @@ class WordCodec:
         self.by_word = self._ids([probe])[0] == [i for ids in self._ids(_words(probe)) for i in ids]
         self.forms = {ord(c): form for c in LETTERS if (form := self._form(c))}
         self.plain = re.compile(f"([{''.join(map(chr, self.forms)) or '^'}]+)([,.]?)")
+        self.runs: dict[str, list[int]] = {}
         self.table = SegmentTable(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -78,9 +81,14 @@ class WordCodec:
         return one[0] if len(one) == 1 and run == [f"a{one[0] * 2}z"] else None
 
     def _run_ids(self, run: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(run.translate(self.forms))]
+        form = run.translate(self.forms)
+        if (ids := self.runs.get(form)) is None:
+            ids = self.runs[form] = [token.id for token in self.tokenizer.model.tokenize(form)]
+        return ids
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
+        if len(self.runs) > MAX_RUNS:
+            self.runs.clear()
         found, rest = [], []
         signs = {"": [], ",": self._ids([","])[0], ".": self._ids(["."])[0]}
         for word in words:
