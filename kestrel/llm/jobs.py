@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (chat, files, knn, mixing, overlap, pieces, quality, token_files, toxicity, vectors,
-                         warc)
+from kestrel.llm import (chat, files, knn, mixing, neardup_vectors, overlap, pieces, quality, token_files,
+                         toxicity, vectors, warc)
 from kestrel.llm.words import held_out
 from kestrel.operators.materialize import materialize
 from kestrel.sources.tables import load_table
@@ -112,3 +112,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 50, k: in
                         F.transform("embedding", lambda x: F.floor(256 * x).cast("double")).alias("vector"))
     best = knn.top_k(data.where(F.col("id") % every == 0), data, k, whole=True)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str, cosine: float = 0.93) -> DataFrame:
+    """Links and group of every vector among those of its label."""
+    embeddings = load_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return neardup_vectors.near_duplicates(embeddings, cosine).withColumnRenamed("id", "vec_id")

@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_usable(vector: str) -> Column:
+    """Whether a vector has components, none of them null or not finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
+
+
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
     """The rows whose vector has components, all of them finite, as doubles of one length.
 
     A vector shorter than the longest counts as having zeros behind its end.
     """
     doubles = vectors.withColumn(vector, F.col(vector).cast("array<double>"))
-    whole = doubles.where((F.size(vector) > 0) & F.forall(
-        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+    whole = doubles.where(is_usable(vector))
     longest = whole.agg(F.max(F.size(vector))).first()[0] or 0
     missing = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size(vector))
     return whole.withColumn(vector, F.concat(vector, missing))
