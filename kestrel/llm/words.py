@@ -13,6 +13,9 @@ from kestrel.llm import segments
 
 #: Words whose vectors are gathered at once.
 GATHERED_WORDS = 100_000
+#: A table of words that takes more memory than this starts afresh, which changes no result.
+TABLE_BYTES = 160 << 20
+WORD_BYTES = 150
 
 
 class WordVectors(dict):
@@ -36,7 +39,7 @@ class WordVectors(dict):
 
     def sums(self, texts: list[str]) -> np.ndarray:
         """For each text, the sum of its words' rows."""
-        if len(self) > segments.MAX_SEGMENTS:
+        if len(self) * (WORD_BYTES + 4 * self.width) > TABLE_BYTES:
             self.reset()
         words, counts = [], []
         for text in texts:
