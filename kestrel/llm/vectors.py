@@ -31,7 +31,7 @@ def usable(vectors: DataFrame, vector: str) -> DataFrame:
 
 def matrix(column: pa.Array) -> np.ndarray:
     """The vectors of an Arrow list column as rows."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1 if len(column) else 0)
 
 
 def grouped(rows: DataFrame, keys: list[str], order: list[str | Column] = ()) -> DataFrame:
