@@ -20,10 +20,12 @@ Equal sets are one node from the start, so copies are never paired.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +59,12 @@ def with_sets(docs: DataFrame) -> DataFrame:
                .mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def _questions(sets: list[np.ndarray], ids: list[int], n_ranges: int, spread: int) -> Iterator[tuple]:
+def _questions(sets: list[np.ndarray], ids: list[int], n_ranges: int) -> Iterator[tuple]:
     """For each range of hashes, the shingles of these sets of which others have to tell.
 
     A shingle that several of these sets hold is known to be shared.  It is
-    asked for once, without an owner, and its owners get it in a range of its
-    own kind, so that a shingle of very many texts doesn't gather in one task.
+    asked for once, without an owner, and its owners get it in range -1, so
+    that a shingle of very many texts doesn't gather in one task.
     """
     hashes = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
@@ -70,85 +72,118 @@ def _questions(sets: list[np.ndarray], ids: list[int], n_ranges: int, spread: in
     hashes, owner = hashes[order], owner[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     known = ~(new & np.concatenate([new[1:], [True]]))
-    head = np.array(ids, np.int64).tobytes(), np.array([len(s) for s in sets], np.int32).tobytes()
+    ids = np.array(ids, np.int64)
+
+    def row(number: int, owner: np.ndarray, hashes: np.ndarray) -> tuple:
+        present = np.unique(owner[owner != NOBODY])
+        return number, ids[present].tobytes(), present.tobytes(), owner.tobytes(), hashes.tobytes()
+
     if known.any():
-        yield n_ranges + spread % n_ranges, *head, owner[known].tobytes(), hashes[known].tobytes()
+        yield row(-1, owner[known], hashes[known])
     asked, owner = hashes[new], np.where(known, np.uint16(NOBODY), owner)[new]
     ranges = ((asked >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
-    borders = np.searchsorted(ranges, np.arange(n_ranges + 1, dtype=np.uint64))
-    for k, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
-        if a < b:
-            yield k, *head, owner[a:b].tobytes(), asked[a:b].tobytes()
-
-
-def _answers(range_rows: pa.Table, n_ranges: int) -> pa.Table:
-    """The shared shingles of each set, of one range."""
-    ids, sizes, owners, hashes = [], [], [], []
-    at = 0
-    for row in zip(*(range_rows.column(c) for c in ("ids", "sizes", "owners", "hashes"))):
-        own, size, owner, found = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, ("i8", "i4", "u2", "u8")))
+    borders = np.append(np.flatnonzero(np.diff(ranges, prepend=ranges[0] + np.uint64(1))), len(ranges))
+    for a, b in zip(borders[:-1], borders[1:]):
+        yield row(int(ranges[a]), owner[a:b], asked[a:b])
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """Of one range, the shared shingles for each group of sets that asked."""
+    asked = asked.sort_by("asker")  # copies of a set then count where they do in all other ranges
+    ids, owners, hashes, askers, at = [], [], [], [], 0
+    for k, row in enumerate(zip(*(asked.column(c) for c in ("ids", "present", "owners", "hashes")))):
+        own, present, owner, found = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, ("i8", "u2", "u2", "u8")))
+        place = np.searchsorted(present, owner)
+        owners.append(np.where(owner == NOBODY, -1, place + at))
         ids.append(own)
-        sizes.append(size)
-        owners.append(np.where(owner == NOBODY, -1, owner.astype(np.int64) + at))
         hashes.append(found)
+        askers.append(np.full(len(found), k))
         at += len(own)
-    ids, sizes, owners, hashes = map(np.concatenate, (ids, sizes, owners, hashes))
-    if range_rows.column("range")[0].as_py() < n_ranges:
-        # Copies of a set, from several tasks, count once.
-        first = np.zeros(len(ids), bool)
-        first[np.unique(ids, return_index=True)[1]] = True
-        kept = (owners < 0) | first[owners]
-        owners, hashes = owners[kept], hashes[kept]
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        shared = np.zeros(len(hashes), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
-        owners, hashes = owners[shared & (owners >= 0)], hashes[shared & (owners >= 0)]
-    order = np.argsort(owners, kind="stable")
-    having, starts = np.unique(owners[order], return_index=True)
-    offsets = pa.array(np.append(starts, len(owners)), pa.int32())
-    return pa.table({"set_id": ids[having], "n": pa.array(sizes[having], pa.int32()),
-                     "shared": pa.ListArray.from_arrays(offsets, pa.array(hashes[order].view(np.int64)))})
-
-
-def _shared_shingles(docs: DataFrame, n_ranges: int, need: Column) -> DataFrame:
+    local = np.concatenate([np.frombuffer(v.as_buffer(), "u2") for v in asked.column("owners")])
+    ids, owners, hashes, askers = map(np.concatenate, (ids, owners, hashes, askers))
+    first = np.zeros(len(ids) + 1, bool)
+    first[np.unique(ids, return_index=True)[1]] = True
+    kept = np.flatnonzero((owners < 0) | first[owners])
+    kept = kept[np.argsort(hashes[kept], kind="stable")]
+    same = hashes[kept][1:] == hashes[kept][:-1]
+    shared = np.zeros(len(hashes), bool)
+    shared[kept[1:][same]] = shared[kept[:-1][same]] = True
+    found = np.flatnonzero(shared & (owners >= 0))
+    groups, starts = np.unique(askers[found], return_index=True)
+    parts = [found[a:b] for a, b in zip(starts, [*starts[1:], len(found)])]
+    return pa.table({"asker": asked.column("asker").take(pa.array(groups, pa.int64())),
+                     "owners": pa.array([local[p].tobytes() for p in parts], pa.binary()),
+                     "hashes": pa.array([hashes[p].tobytes() for p in parts], pa.binary())})
+
+
+def _assembled(answers: pa.Table, percent: int) -> pa.Table:
+    """The sets of one asker that share enough of their shingles."""
+    names = {"ids": "i8", "sizes": "i4", "owners": "u2", "hashes": "u8"}
+    columns = {c: np.concatenate([np.frombuffer(v.as_buffer(), t) for v in answers.column(c) if v.is_valid] or [np.zeros(0, t)])
+               for c, t in names.items()}
+    ids, sizes, owners, hashes = columns.values()
+    counts = np.bincount(owners, minlength=len(ids))
+    enough = np.flatnonzero(100 * counts >= percent * sizes.astype(np.int64))
+    kept = np.isin(owners, enough)
+    order = np.argsort(owners[kept], kind="stable")
+    offsets = np.append(0, np.cumsum(counts[enough]))
+    return pa.table({"set_id": ids[enough], "n": sizes[enough], "shared": pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), pa.array(hashes[kept][order].view(np.int64)))})
+
+
+def _shared_shingles(docs: DataFrame, n_ranges: int, percent: int) -> DataFrame:
     """(set_id, n, shared) of the sets that share enough of their shingles with any others."""
-    columns = ("range", "ids", "sizes", "owners", "hashes")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, held, ids, size, turn = set(), [], [], 0, 0
+    def ask(open_ones: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The questions about open shingles, or else the sets and their known shingles."""
+        seen, held, ids, size = set(), [], [], 0
+        # The same name whenever the task runs, since a partition always has the same texts.
+        asker = TaskContext.get().partitionId() << 32
 
         def questions() -> Iterator[pa.RecordBatch]:
-            for row in _questions(held, ids, n_ranges, turn):
-                yield pa.RecordBatch.from_arrays([pa.array([v], pa.int32() if k == 0 else pa.binary())
-                                                  for k, v in enumerate(row)], columns)
+            sizes = np.array([len(s) for s in held], np.int32).tobytes()
+            rows = [(asker, -2, np.array(ids, np.int64).tobytes(), None, None, None, sizes)]
+            rows += [(asker, *row, None) for row in _questions(held, ids, n_ranges)]
+            rows = [row for row in rows if (row[1] >= 0) == open_ones]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
         for batch in batches:
             for one in shingle_sets(batch.column(0)):
                 set_id = _set_id(one)
                 if set_id is None or set_id in seen:
                     continue
-                turn = turn or abs(set_id)
                 seen.add(set_id)
                 held.append(one)
                 ids.append(set_id)
                 size += len(one)
                 if size >= ASKED_SHINGLES or len(ids) >= ASKED_TEXTS:
                     yield from questions()
-                    held, ids, size, turn = [], [], 0, turn + 1
+                    held, ids, size, asker = [], [], 0, asker + 1
         if held:
             yield from questions()
 
-    asked = docs.select("text").mapInArrow(ask, "range int, ids binary, sizes binary, owners binary, hashes binary")
-    answered = asked.groupBy("range").applyInArrow(lambda rows: _answers(rows, n_ranges),
-                                                   "set_id long, n int, shared array<long>")
-    return (answered.groupBy("set_id").agg(F.first("n").alias("n"),
-                                           F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
-                    .where(F.size("shared") >= need))
+    schema = pa.schema([("asker", pa.int64()), ("range", pa.int32()), *((c, pa.binary()) for c in (
+        "ids", "present", "owners", "hashes", "sizes"))])
+    # The texts are read twice, which costs less than to keep all questions.
+    asked, kept = (docs.select("text").mapInArrow(
+        functools.partial(ask, open_ones), "asker long, range int, ids binary, present binary, owners binary, "
+                                           "hashes binary, sizes binary") for open_ones in (True, False))
+    answered = asked.groupBy("range").applyInArrow(_answers, "asker long, owners binary, hashes binary")
+    nothing = F.lit(None).cast("binary")
+    known = kept.select("asker", F.when(F.col("range") == -2, F.col("ids")).alias("ids"), "sizes",
+                                            "owners", "hashes")
+    found = (known.union(answered.select("asker", nothing, nothing, "owners", "hashes")).groupBy("asker")
+                  .applyInArrow(lambda rows: _assembled(rows, percent), "set_id long, n int, shared array<long>"))
+    # Of the copies of a set, from several tasks, one has all its shared shingles.
+    return found.groupBy("set_id").agg(F.first("n").alias("n"), F.max_by("shared", F.size("shared")).alias("shared"))
 
 
 def _index(sets: DataFrame, need: Column) -> DataFrame:
-    """The lists of the index: (shingle, set_id, n, place, weight), rare shingles placed first."""
+    """The lists of the index: (list, set_id, n, place, weight, shingles), rare shingles placed first.
+
+    Shingles that stand in exactly the same sets make one list, used at the
+    place of the first of them.
+    """
     single = sets.select("set_id", "n", F.explode("shared").alias("shingle"))
     # Shingles shared only with sets that were dropped stand nowhere else any more.
     count = single.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -156,12 +191,19 @@ def _index(sets: DataFrame, need: Column) -> DataFrame:
                      .groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("own")))
     # The shingles of no other set come first; a link needs one of the first n - need + 1.
     alone = F.col("n") - F.size("own")
-    return (ordered.withColumn("taken", F.col("n") - need + 1 - alone).where("taken > 0")
-                   .select("set_id", "n", alone.alias("alone"),
-                           F.aggregate("own", F.lit(0.0), lambda s, x: s + x["texts"]).alias("weight"),
-                           F.posexplode(F.slice("own", 1, F.col("taken"))).alias("k", "entry"))
-                   .select("set_id", "n", "entry.shingle", (F.col("alone") + F.col("k")).alias("place"),
-                           (F.col("weight") / F.col("n")).alias("weight")))
+    entries = materialize(
+        ordered.withColumn("taken", F.col("n") - need + 1 - alone).where("taken > 0")
+               .select("set_id", "n", alone.alias("alone"),
+                       F.aggregate("own", F.lit(0.0), lambda s, x: s + x["texts"]).alias("weight"),
+                       F.posexplode(F.slice("own", 1, F.col("taken"))).alias("k", "entry"))
+               .select("set_id", "n", "entry.shingle", (F.col("alone") + F.col("k")).alias("place"),
+                       (F.col("weight") / F.col("n")).alias("weight")), "index_entries")
+    members = [F.bit_xor(F.xxhash64(F.lit(k), "set_id")) for k in (1, 2)]
+    lists = (entries.groupBy(F.col("shingle").alias("s")).agg(F.xxhash64(*members).alias("list"), F.count(F.lit(1)).alias("sets"))
+                    .where("sets > 1").drop("sets"))
+    return (entries.join(lists, F.col("shingle") == F.col("s")).groupBy("list", "set_id")
+                   .agg(F.first("n").alias("n"), F.min("place").alias("place"), F.first("weight").alias("weight"),
+                        F.count(F.lit(1)).alias("shingles")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,11 +216,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _hub_pairs(index: DataFrame) -> DataFrame:
     """Each set with the hub of most of its lists."""
-    hubs = index.groupBy(F.col("shingle").alias("s")) \
-                .agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"), F.count(F.lit(1)).alias("entries")) \
-                .where("entries > 1")
-    votes = (index.join(hubs, F.col("shingle") == F.col("s")).where("set_id <> b")
-                  .groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("lists")))
+    hubs = index.groupBy(F.col("list").alias("s")) \
+                .agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"))
+    votes = (index.join(hubs, F.col("list") == F.col("s")).where("set_id <> b")
+                  .groupBy(F.col("set_id").alias("a"), "b").agg(F.sum("shingles").alias("lists")))
     return votes.groupBy("a").agg(F.max(F.struct("lists", "b"))["b"].alias("b"))
 
 
@@ -188,23 +229,23 @@ def _open_pairs(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     block = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) + 1e-9)
     entries = (index.join(groups, F.col("set_id") == F.col("node"), "left")
                     .withColumn("component", F.coalesce("component", "set_id")).withColumn("block", block)
-                    .select("shingle", "set_id", "n", "place", "component", "block"))
-    mixed_lists = entries.groupBy(F.col("shingle").alias("s")) \
+                    .select("list", "set_id", "n", "place", "component", "block"))
+    mixed_lists = entries.groupBy(F.col("list").alias("s")) \
                          .agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2").select("s")
-    entries = materialize(entries.join(mixed_lists, F.col("shingle") == F.col("s")).drop("s"), "open_lists")
+    entries = materialize(entries.join(mixed_lists, F.col("list") == F.col("s")).drop("s"), "open_lists")
     # First which groups meet in which blocks, then only their members.
-    cells = entries.select("shingle", "block", "component").distinct()
-    near = cells.select("shingle", F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block"),
+    cells = entries.select("list", "block", "component").distinct()
+    near = cells.select("list", F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block"),
                         F.col("block").alias("block_a"), F.col("component").alias("component_a"))
-    meeting = near.join(cells, ["shingle", "block"]).where(
+    meeting = near.join(cells, ["list", "block"]).where(
         (F.col("component_a") < F.col("component"))
         | ((F.col("component_a") > F.col("component")) & (F.col("block_a") < F.col("block"))))
-    first = entries.select("shingle", F.col("block").alias("block_a"), F.col("component").alias("component_a"),
+    first = entries.select("list", F.col("block").alias("block_a"), F.col("component").alias("component_a"),
                            F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
     n_a, n_b = F.col("n_a"), F.col("n")
     left = F.least(n_a - F.col("place_a"), n_b - F.col("place"))
-    return (meeting.join(first, ["shingle", "block_a", "component_a"])
-                   .join(entries, ["shingle", "block", "component"])
+    return (meeting.join(first, ["list", "block_a", "component_a"])
+                   .join(entries, ["list", "block", "component"])
                    .where((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
                           & ((100 + percent) * left >= percent * (n_a + n_b)))
                    .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
@@ -222,7 +263,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     n_ranges = max(shuffle_partitions(docs.sparkSession), total // RANGE_SHINGLES + 1)
     need = F.ceil(F.col("n") * percent / 100).cast("int")
-    sets = materialize(_shared_shingles(docs, n_ranges, need), "shared_shingles")
+    sets = materialize(_shared_shingles(docs, n_ranges, percent), "shared_shingles")
     index = materialize(_index(sets, need), "shingle_index")
     copies = materialize(_linked(_hub_pairs(index), sets, percent), "hub_links")
     others = _linked(_open_pairs(index, connected_components(copies), percent), sets, percent)
