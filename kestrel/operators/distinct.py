@@ -1,37 +1,20 @@
-"""Approximate distinct counts that stay within a relative error bound.
-
-HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so a
-group's count costs one small sketch per task however many rows it has.
-Their error is relative to the count, but at small counts one value off is
-already several percent; groups whose estimate is small are therefore counted
-exactly.  That exact pass only touches the rows of groups with fewer than
-``exact_below`` distinct values, so its cost is bounded by
-``exact_below`` x the number of such groups rather than by the data size.
-"""
+"""Approximate distinct counts from mergeable sketches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: 2^16 entries keep the relative standard error near 0.4%; fewer values are counted exactly.
+SKETCH_SIZE = 16
+
 
-def approx_distinct_counts(df: DataFrame, keys: list[str], values: dict[str, str],
-                           rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
-    """Per ``keys``: for each output name -> value column, its distinct count.
+def approx_distinct_counts(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Per ``keys``: for each output name -> value column, its number of distinct values.
 
-    Estimates come from sketches with relative standard deviation ``rsd``;
-    estimates under ``exact_below`` are replaced by exact counts.
+    One pass over the rows; sketches merge map-side, so a group costs one
+    sketch per task however many rows it has.
     """
-    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(col, rsd).alias(name)
-                                  for name, col in values.items()])
-    result = est
-    for name, col in values.items():
-        small = est.where(F.col(name) < exact_below).select(*keys)
-        exact = (df.select(*keys, col).where(F.col(col).isNotNull())
-                   .join(small, keys, "left_semi")
-                   .distinct()
-                   .groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_exact_{name}")))
-        result = (result.join(exact, keys, "left")
-                        .withColumn(name, F.coalesce(f"_exact_{name}", name).cast("long"))
-                        .drop(f"_exact_{name}"))
-    return result
+    return df.groupBy(*keys).agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, SKETCH_SIZE)), F.lit(0)).cast("long").alias(name)
+        for name, col in values.items()])

@@ -230,7 +230,7 @@ def group_metrics(detail: DataFrame, as_of=DEFAULT_AS_OF, margin_mode: str = "da
 def approx_group_buyers(detail: DataFrame, catalog: DataFrame) -> DataFrame:
     """Approximate distinct buyers and receipts per group, for sizing campaigns.
 
-    Counts come from mergeable sketches (exact for small groups), so the
+    Counts come from mergeable sketches, so the
     shuffle carries one small sketch per group and task.
     """
     counts = approx_distinct_counts(detail, ["group_id"],

@@ -128,7 +128,7 @@ def long_breaks(attendance: DataFrame, as_of: dt.date, minutes: int = 60) -> Dat
 def approx_daily_campus_peers(attendance: DataFrame) -> DataFrame:
     """(day, peers): approximate distinct peers entering per day.
 
-    Mergeable sketches per day (exact for small days); repeats cannot change
+    Mergeable sketches per day; repeats cannot change
     a distinct count, so rows are not de-duplicated.
     """
     entries = gate_events(attendance).where(F.col("state") == ENTRY)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import pct_half_up
+from kestrel.operators.materialize import materialize
 from kestrel.operators.ranking import global_row_number
 from kestrel.plans.school.ledger import derive_ledger, friend_counts, points_balance
 from kestrel.plans.school.outcomes import FAILED, PASSED, check_outcomes
@@ -117,12 +118,27 @@ def _two_not_third(checks: DataFrame, a: str, b: str, c: str) -> DataFrame:
     return flags.where(F.col("a") & F.col("b") & ~F.col("c")).select("peer")
 
 
+RECURSION_LIMITS = ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit")
+
+
 def _recursive(tasks: DataFrame, query: str) -> DataFrame:
-    """Run a recursive query over the curriculum, registered under a unique name."""
+    """The written result of a recursive query over the curriculum.
+
+    The walk ends by itself, because it starts at roots and never reaches a
+    cycle, so Spark's limits on levels and rows are lifted while it runs.
+    """
     spark = tasks.sparkSession
     view = f"curriculum_{uuid.uuid4().hex}"
     tasks.select("task", "parent_task").createOrReplaceTempView(view)
-    return spark.sql(query.format(tasks=view))
+    before = {name: spark.conf.get(name) for name in RECURSION_LIMITS}
+    try:
+        for name in RECURSION_LIMITS:
+            spark.conf.set(name, "-1")
+        return materialize(spark.sql(query.format(tasks=view)), "curriculum")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        spark.catalog.dropTempView(view)
 
 
 def task_depth(tasks: DataFrame) -> DataFrame:

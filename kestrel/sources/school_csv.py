@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.ranking import global_row_number
+from kestrel.session import path_exists
 from kestrel.sources.tables import SCHOOL_SCHEMAS
 
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
@@ -45,13 +46,6 @@ def file_schema(table: str) -> T.StructType:
     return SCHOOL_SCHEMAS[table]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def export_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The frames written by the export, one per folder."""
     peers = tables["peers"]
@@ -68,7 +62,7 @@ def write_school_csv(spark: SparkSession, tables: dict[str, DataFrame], target:
 
     An existing target is refused unless ``overwrite`` is set.
     """
-    if _path_exists(spark, target) and not overwrite:
+    if path_exists(spark, target) and not overwrite:
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
     counts = []
     for name, df in export_frames(tables).items():
@@ -82,14 +76,15 @@ def write_school_csv(spark: SparkSession, tables: dict[str, DataFrame], target:
 def read_table_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one exported folder with its declared schema, by position.
 
-    If the header lacks the table's id column, the file is read without it and
+    Header names don't matter.  If the file has one column less than the table,
+    the id column is missing: the file is read without it and
     ids are numbered from 1 in file order (file path, then offset within the
     file, then position within the split).
     """
     schema = file_schema(table)
     id_col = ID_COLUMNS.get(table)
-    header = spark.read.options(**READ_OPTIONS).csv(folder).columns
-    if id_col and (not header or header[0] != id_col):
+    columns = spark.read.options(**READ_OPTIONS).csv(folder).columns
+    if id_col and len(columns) < len(schema.fields):
         body = T.StructType([f for f in schema.fields if f.name != id_col])
         raw = (spark.read.options(**READ_OPTIONS).schema(body).csv(folder)
                .select("*", F.col("_metadata.file_path").alias("_file"),
