@@ -34,6 +34,12 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.segment_summary(customer_profile(spark, tables_dir))
 
 
+def customer_churn_trend(spark: SparkSession, tables_dir: str, first_month: str = "2021-01-01",
+                         last_month: str = "2023-12-01") -> DataFrame:
+    receipts_ok = base.usable_receipts(*_tables(spark, tables_dir, "shoppers", "cards", "receipts"))
+    return customers.customer_churn_trend(receipts_ok, first_month, last_month)
+
+
 RETAIL_ALL = ("shoppers", "cards", "receipts", "receipt_lines", "catalog", "shelf_prices")
 
 
@@ -65,6 +71,13 @@ def group_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.group_stability(_detail(spark, tables_dir))
 
 
+def store_group_margin(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                       days: int = 1000) -> DataFrame:
+    shoppers, cards, receipts, *rest = _tables(spark, tables_dir, *RETAIL_ALL)
+    receipts_ok = materialize(base.usable_receipts(shoppers, cards, receipts), "usable_receipts")
+    return groups.store_group_margin(groups.history_detail_from(receipts_ok, *rest), receipts_ok, as_of, days)
+
+
 def group_margin_by_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.group_margin_by_days(_detail(spark, tables_dir), days=1000)
 

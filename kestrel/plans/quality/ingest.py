@@ -93,10 +93,9 @@ def validate(df: DataFrame, checks: list[tuple[str, Column]], key: str | None) -
     bad = F.size("_rules") > 0
     return (rows
             .withColumn("_kept", F.when(bad, 0).otherwise(1).cast("long"))
-            .withColumn("_rejected", F.when(conflict, F.col("_copies"))
-                        .when(bad, 1).otherwise(0).cast("long"))
-            .withColumn("_repeats", F.when(conflict, 0)
-                        .otherwise(F.col("_copies") - 1).cast("long"))
+            # Of equal rows one is judged, and the others are repeats of it.
+            .withColumn("_rejected", F.when(bad, 1).otherwise(0).cast("long"))
+            .withColumn("_repeats", F.col("_copies") - 1)
             .drop("_variants"))
 
 

@@ -104,7 +104,7 @@ FROM (SELECT unnest(friends) AS f FROM peers) c WHERE c.f IS NOT NULL
 
 
 def _ingest_counts(table: str, key: str | None, bad: str, source: str | None = None) -> str:
-    """Counts of one ingested table: copies collapse, key conflicts reject all rows."""
+    """Counts of one ingested table: copies collapse, key conflicts reject all differing rows."""
     src = source or table
     if key is None:
         return (f"SELECT '{table}' AS table_name, count(*) AS rows_in, "
@@ -112,8 +112,7 @@ def _ingest_counts(table: str, key: str | None, bad: str, source: str | None = N
                 f"count(*) FILTER (WHERE {bad}) AS rows_rejected, 0 AS repeats FROM {src}")
     return f"""SELECT '{table}' AS table_name, sum(copies) AS rows_in,
        count(*) FILTER (WHERE NOT conflict AND NOT bad) AS rows_kept,
-       sum(CASE WHEN conflict THEN copies WHEN bad THEN 1 ELSE 0 END) AS rows_rejected,
-       sum(CASE WHEN conflict THEN 0 ELSE copies - 1 END) AS repeats
+       count(*) FILTER (WHERE conflict OR bad) AS rows_rejected, sum(copies - 1) AS repeats
 FROM (
     SELECT d.copies, k.variants > 1 AS conflict, ({bad}) AS bad
     FROM (SELECT *, count(*) AS copies FROM {src} GROUP BY ALL) d

@@ -96,6 +96,34 @@ def churn_segment(idle_hundredths: Column, n: Column, span_days: Column) -> Colu
              .otherwise("High"))
 
 
+def customer_churn_trend(receipts_ok: DataFrame, first_month: str = "2021-01-01",
+                         last_month: str = "2023-12-01") -> DataFrame:
+    """(month, from_segment, to_segment, customers): moves between churn segments.
+
+    Segments are taken at the last second of each month; a customer comes from
+    'New' in the first month with a segment.  Receipts are first reduced to
+    one row per customer and month; running totals over those rows give the
+    state at the end of each month, which holds until the next active month.
+    """
+    months = receipts_ok.groupBy("customer_id", F.greatest(
+        F.trunc("txn_date", "month"), F.lit(first_month).cast("date")).alias("active")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"), F.max("ts").alias("last_ts"))
+    own = Window.partitionBy("customer_id").orderBy("active")
+    until = F.coalesce(F.add_months(F.lead("active").over(own), -1), F.lit(last_month).cast("date"))
+    state = (months.where(F.col("active") <= F.lit(last_month).cast("date")).select(
+        "customer_id", "active", F.sum("n").over(own).alias("n"),
+        F.datediff(F.max("last_date").over(own), F.min("first_date").over(own)).alias("span_days"),
+        F.max("last_ts").over(own).alias("last_ts"), until.alias("until"))
+        .withColumn("month", F.explode(F.expr("sequence(active, until, interval 1 month)"))))
+    as_of = F.add_months("month", 1).cast("timestamp_ntz") - F.expr("interval 1 second")
+    idle = _hundredths_half_up(F.timestamp_diff("SECOND", F.col("last_ts"), as_of), SECONDS_PER_DAY)
+    moves = state.withColumn("to_segment", churn_segment(idle, F.col("n"), F.col("span_days"))).withColumn(
+        "from_segment", F.coalesce(F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("month")),
+                                   F.lit("New")))
+    return moves.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def _code(col: Column, mapping: dict[str, int]) -> Column:
     expr = None
     for label, value in mapping.items():

@@ -237,3 +237,19 @@ def approx_group_buyers(detail: DataFrame, catalog: DataFrame) -> DataFrame:
                                     {"buyers": "customer_id", "receipts": "txn_id"})
     return counts.join(group_names(catalog), "group_id", "left").select(
         "group_id", "group_name", "buyers", "receipts")
+
+
+def store_group_margin(detail: DataFrame, receipts_ok: DataFrame, as_of=DEFAULT_AS_OF,
+                       days: int = 1000) -> DataFrame:
+    """Receipts, paid amount and margin per store and group over the last ``days`` days.
+
+    Every store and group with a purchase on any date has a row, with zeros
+    if none lies in the period.  A receipt has one row per group in the
+    history, so counting rows counts receipts.
+    """
+    d = as_of_date(as_of)
+    inside = F.col("txn_date").between(F.date_sub(d, days), d)
+    total = lambda value: F.coalesce(F.sum(F.when(inside, value)), F.lit(0)).cast(AMOUNT_TYPE)
+    return (detail.join(receipts_ok.select("txn_id", "store_id"), "txn_id").groupBy("store_id", "group_id")
+                  .agg(F.count_if(inside).cast("long").alias("receipts"), total(F.col("paid")).alias("paid"),
+                       total(F.col("paid") - F.col("cost")).alias("margin")))

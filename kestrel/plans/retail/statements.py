@@ -259,6 +259,38 @@ GROUP_AFFINITY_SQL = BASE_CTES + "SELECT customer_id, group_id, affinity FROM af
 GROUP_CHURN_SQL = BASE_CTES + "SELECT customer_id, group_id, churn_rate FROM churn"
 GROUP_STABILITY_SQL = BASE_CTES + "SELECT customer_id, group_id, stability FROM stability"
 GROUP_MARGIN_BY_DAYS_SQL = BASE_CTES + "SELECT customer_id, group_id, margin FROM margin_days"
+STORE_GROUP_MARGIN_SQL = BASE_CTES + """
+SELECT store_id, group_id,
+       count(DISTINCT CASE WHEN inside THEN txn_id END) AS receipts,
+       coalesce(sum(CASE WHEN inside THEN paid END), 0) AS paid,
+       coalesce(sum(CASE WHEN inside THEN paid - cost END), 0) AS margin
+FROM (SELECT h.*, u.store_id, h.txn_date BETWEEN DATE '2024-01-01' - 1000 AND DATE '2024-01-01' AS inside
+      FROM history h JOIN usable u USING (txn_id))
+GROUP BY store_id, group_id
+"""
+CUSTOMER_CHURN_TREND_SQL = BASE_CTES + """,
+ends AS (
+    SELECT CAST(m AS DATE) AS month, m + INTERVAL 1 MONTH - INTERVAL 1 SECOND AS as_of
+    FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2023-12-01', INTERVAL 1 MONTH) s(m)
+),
+rates AS (
+    SELECT month, customer_id, count(*) AS n, date_diff('day', min(txn_date), max(txn_date)) AS span,
+           CAST(round(CAST(epoch(as_of) - epoch(max(ts)) AS BIGINT) / 864.0) AS BIGINT) AS idle
+    FROM ends JOIN usable ON ts <= as_of GROUP BY month, as_of, customer_id
+),
+segments AS (
+    SELECT month, customer_id,
+           CASE WHEN span > 0 AND idle >= 0 AND idle * n <= 200 * span THEN 'Low'
+                WHEN span > 0 AND idle * n > 200 * span AND idle * n <= 500 * span THEN 'Medium'
+                ELSE 'High' END AS segment
+    FROM rates
+),
+moves AS (
+    SELECT month, coalesce(lag(segment) OVER (PARTITION BY customer_id ORDER BY month), 'New') AS from_segment,
+           segment AS to_segment FROM segments
+)
+SELECT month, from_segment, to_segment, count(*) AS customers FROM moves GROUP BY ALL
+"""
 GROUP_MARGIN_BY_COUNT_SQL = BASE_CTES + "SELECT customer_id, group_id, margin FROM margin_count"
 GROUP_DISCOUNTS_SQL = BASE_CTES + """
 SELECT customer_id, group_id, discount_share, min_discount, avg_paid_ratio FROM discounts
