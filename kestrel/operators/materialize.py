@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import new_work_dir
 
+#: Folders that this process has written and not yet dropped.
+_written: list[str] = []
+
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
@@ -17,6 +20,20 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     the columns it needs.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, label) + "/data"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = new_work_dir(spark, label)
+    _written.append(folder)
+    df.write.parquet(f"{folder}/data")
+    return spark.read.parquet(f"{folder}/data")
+
+
+def drop_intermediates(spark: SparkSession) -> int:
+    """Delete all intermediate results that this process wrote; returns their number.
+
+    Call it once the results of earlier jobs have been written or are no
+    longer needed, since those results may still read their intermediates.
+    """
+    dropped = 0
+    while _written:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        dropped += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return dropped

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.numbers import AMOUNT_TYPE, to_amount
 from kestrel.functions.rules import (
     breaks_amount, breaks_digits, breaks_email, breaks_person_name, breaks_phone,
-    breaks_product_name,
+    breaks_product_name, is_amount,
 )
 from kestrel.functions.times import parse_receipt_ts
 from kestrel.operators.materialize import materialize
@@ -37,6 +37,8 @@ def retail_checks(table: str) -> list[tuple[str, Column]]:
     amounts = {"receipts": ["total"], "receipt_lines": ["qty", "gross", "paid", "discount"],
                "shelf_prices": ["purchase_price", "retail_price"]}.get(table, [])
     checks = [(a, breaks_amount(c(a))) for a in amounts]
+    # A well-formed amount that the typed column can't hold is rejected, not lost.
+    checks += [(f"{a}_too_large", is_amount(c(a)) & to_amount(c(a)).isNull()) for a in amounts]
     if table == "receipts":
         checks.append(("ts", breaks_receipt_ts(c("ts"))))
     if table == "shoppers":

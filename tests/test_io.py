@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.plans.quality import ingest
 from kestrel.jobs import io
 from kestrel.sources import retail_tsv, school_csv
 from kestrel.sources.tables import SCHOOL_TABLES, load_tables
@@ -54,3 +55,26 @@ def test_retail_tsv_keeps_nulls_and_empty_strings_apart(spark):
     assert io.multiset_equal(df, back)
     assert back.where(F.col("name").isNull()).count() == 1
     assert back.where(F.col("name") == "").count() == 1
+
+
+def test_ingest_counts_repeats_and_names_reasons(spark, tmp_path):
+    receipts = [("1", "c", "10.5", "01.02.2022 10:00:00", "1"), ("1", "c", "10.5", "01.02.2022 10:00:00", "1"),
+                ("1", "c", "99", "01.02.2022 10:00:00", "1"), ("2", "c", "1" * 13, "01.02.2022 10:00:00", "1"),
+                ("3", "c", "7", "01.02.2022 10:00:00", "1"), ("3", "c", "7", "01.02.2022 10:00:00", "1")]
+    frame = spark.createDataFrame(receipts, "txn_id string, card_id string, total string, ts string, store_id string")
+    for _ in range(2):  # a rerun replaces what the first run wrote
+        counts = ingest.ingest_table("receipts", frame, ingest.retail_checks("receipts"), "txn_id",
+                                     lambda df: ingest.typed_retail("receipts", df), str(tmp_path)).first()
+        assert tuple(counts) == ("receipts", 6, 1, 3, 2)
+        rejected = spark.read.parquet(f"{tmp_path}/rejected/receipts").collect()
+        assert sorted((r["txn_id"], *r["rules"]) for r in rejected) == [
+            ("1", "duplicate_key"), ("1", "duplicate_key"), ("2", "total_too_large")]
+        typed = spark.read.parquet(f"{tmp_path}/typed/receipts")
+        assert [(r["txn_id"], float(r["total"])) for r in typed.collect()] == [("3", 7.0)]
+
+
+def test_csv_columns_bind_by_position(spark, tmp_path):
+    (tmp_path / "xp").mkdir()
+    (tmp_path / "xp" / "a.csv").write_text("Number,Attempt,Points\n5,7,100\n")
+    rows = school_csv.read_table_csv(spark, str(tmp_path / "xp"), "xp").collect()
+    assert [tuple(r) for r in rows] == [(5, 7, 100)]
