@@ -1,7 +1,8 @@
 """Loading, export and ingestion jobs bound to a table folder.
 
-Jobs that write take a fresh folder under the session's checkpoint root for
-each run, so reruns never overwrite one another's outputs.
+Exports write to a fresh folder for each run.  Ingestion and marts write to a
+folder that stays the same, ``out`` or else one under the session's checkpoint
+root, so that a rerun replaces what the last one wrote.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans.quality import ingest
 from kestrel.plans.retail import groups, marts
-from kestrel.session import new_work_dir
+from kestrel.session import checkpoint_root, new_work_dir
 from kestrel.sources import retail_tsv, school_csv
 from kestrel.sources.tables import RETAIL_TABLES, SCHOOL_TABLES, load_tables
 
@@ -58,22 +59,21 @@ def retail_tsv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_read long, equal boolean")
 
 
-def retail_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "retail_ingest")
+def retail_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or f"{checkpoint_root(spark)}/kestrel/retail_ingest/current"
     result = ingest.retail_ingest(load_tables(spark, tables_dir, RETAIL_TABLES), out)
-    result.write.parquet(f"{out}/summary")
+    result.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
-def school_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "school_ingest")
+def school_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or f"{checkpoint_root(spark)}/kestrel/school_ingest/current"
     result = ingest.school_ingest(load_tables(spark, tables_dir, SCHOOL_TABLES), out)
-    result.write.parquet(f"{out}/summary")
+    result.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
-def retail_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retail_marts_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     tables = load_tables(spark, tables_dir, RETAIL_TABLES)
     detail = groups.history_detail(*(tables[t] for t in RETAIL_TABLES))
-    root = new_work_dir(spark, "retail_marts")
-    return marts.refresh_marts(spark, detail, root)
+    return marts.refresh_marts(spark, detail, out or f"{checkpoint_root(spark)}/kestrel/retail_marts/current")

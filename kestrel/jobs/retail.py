@@ -1,4 +1,8 @@
-"""Retail jobs bound to a table folder, with their default parameters."""
+"""Retail jobs bound to a table folder.
+
+Keyword arguments replace a job's default parameters, such as the analysis
+date; offers take those of the plan of the same name.
+"""
 
 from __future__ import annotations
 
@@ -17,17 +21,18 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
     return [load_table(spark, tables_dir, n) for n in names]
 
 
-def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_metrics(*_tables(spark, tables_dir, "shoppers", "cards", "receipts"))
+def customer_metrics(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_metrics(*_tables(spark, tables_dir, "shoppers", "cards", "receipts"), as_of)
 
 
-def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.customer_profile(*_tables(spark, tables_dir, "shoppers", "cards", "receipts"))
+def customer_profile(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_profile(*_tables(spark, tables_dir, "shoppers", "cards", "receipts"), as_of)
 
 
-def primary_store_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def primary_store_recent(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                         recent_n: int = 3) -> DataFrame:
     return customers.primary_store_recent(
-        *_tables(spark, tables_dir, "shoppers", "cards", "receipts"))
+        *_tables(spark, tables_dir, "shoppers", "cards", "receipts"), as_of, recent_n)
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,12 +83,13 @@ def store_group_margin(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_
     return groups.store_group_margin(groups.history_detail_from(receipts_ok, *rest), receipts_ok, as_of, days)
 
 
-def group_margin_by_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.group_margin_by_days(_detail(spark, tables_dir), days=1000)
+def group_margin_by_days(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                         days: int = 1000) -> DataFrame:
+    return groups.group_margin_by_days(_detail(spark, tables_dir), as_of, days)
 
 
-def group_margin_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.group_margin_by_count(_detail(spark, tables_dir), n=100)
+def group_margin_by_count(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return groups.group_margin_by_count(_detail(spark, tables_dir), n)
 
 
 def group_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,57 +121,57 @@ def _offer_inputs(spark: SparkSession, tables_dir: str):
     return locals()
 
 
-def _check_period(i) -> DataFrame:
-    return offers.offers_average_check_period(
-        i["usable"], i["metrics"], i["catalog"], first=dt.date(2018, 1, 8),
-        last=dt.date(2022, 9, 9), factor=1.2, max_churn=25, max_discount_share=0.16,
-        margin_pct=0.6)
+CHECK_RULES = dict(factor=1.2, max_churn=25, max_discount_share=0.16, margin_pct=0.6)
+CHECK_PERIOD = dict(first=dt.date(2018, 1, 8), last=dt.date(2022, 9, 9), **CHECK_RULES)
+VISITS = dict(start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1, max_churn=0.5,
+              max_discount_share=0.35, margin_pct=30)
+CROSS_SELL = dict(n_groups=100, max_churn=0.5, max_stability=1, margin_pct=500, max_sku_share=1)
+
 
+def _check_period(i, **parameters) -> DataFrame:
+    return offers.offers_average_check_period(i["usable"], i["metrics"], i["catalog"],
+                                              **CHECK_PERIOD | parameters)
 
-def _visits(i) -> DataFrame:
+
+def _visits(i, **parameters) -> DataFrame:
     parts = customers.customer_metric_parts(
         i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
     return offers.offers_visits(
         parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
-        start=dt.datetime(2021, 2, 15), end=dt.datetime(2022, 6, 1), added=1,
-        max_churn=0.5, max_discount_share=0.35, margin_pct=30)
+        **VISITS | parameters)
 
 
-def _cross_sell(i) -> DataFrame:
+def _cross_sell(i, **parameters) -> DataFrame:
     # the offer needs only each customer's primary store, not the segments
     profile = customers.primary_store_by_share(
         i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF))
     ).withColumnRenamed("store_id", "primary_store")
     lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
     return offers.offers_cross_sell(
-        profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], n_groups=100,
-        max_churn=0.5, max_stability=1, margin_pct=500, max_sku_share=1)
+        profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], **CROSS_SELL | parameters)
 
 
-def offers_average_check_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _check_period(_offer_inputs(spark, tables_dir))
+def offers_average_check_period(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
+    return _check_period(_offer_inputs(spark, tables_dir), **parameters)
 
 
-def offers_average_check_last_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offers_average_check_last_n(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
     i = _offer_inputs(spark, tables_dir)
-    return offers.offers_average_check_last_n(
-        i["usable"], i["metrics"], i["catalog"], n=3, factor=1.2, max_churn=25,
-        max_discount_share=0.16, margin_pct=0.6, per="card")
+    return offers.offers_average_check_last_n(i["usable"], i["metrics"], i["catalog"],
+                                              **dict(n=3, per="card", **CHECK_RULES) | parameters)
 
 
-def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _offer_inputs(spark, tables_dir)
-    return offers.offers_average_check_last_n(
-        i["usable"], i["metrics"], i["catalog"], n=3, factor=1.2, max_churn=25,
-        max_discount_share=0.16, margin_pct=0.6, per="customer")
+def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str,
+                                            **parameters) -> DataFrame:
+    return offers_average_check_last_n(spark, tables_dir, **dict(per="customer") | parameters)
 
 
-def offers_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _visits(_offer_inputs(spark, tables_dir))
+def offers_visits(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
+    return _visits(_offer_inputs(spark, tables_dir), **parameters)
 
 
-def offers_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cross_sell(_offer_inputs(spark, tables_dir))
+def offers_cross_sell(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
+    return _cross_sell(_offer_inputs(spark, tables_dir), **parameters)
 
 
 def offer_campaign_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,12 +77,3 @@ def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if version is None:
         raise FileNotFoundError(f"no committed marts under {root}")
     return {m: spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{m}") for m in MARTS}
-
-
-def mart_counts(marts: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("mart"), "rows")
-             for m, df in marts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

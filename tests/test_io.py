@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans.quality import ingest
+from kestrel.plans.retail import marts
 from kestrel.jobs import io
 from kestrel.sources import retail_tsv, school_csv
 from kestrel.sources.tables import SCHOOL_TABLES, load_tables
@@ -78,3 +79,18 @@ def test_csv_columns_bind_by_position(spark, tmp_path):
     (tmp_path / "xp" / "a.csv").write_text("Number,Attempt,Points\n5,7,100\n")
     rows = school_csv.read_table_csv(spark, str(tmp_path / "xp"), "xp").collect()
     assert [tuple(r) for r in rows] == [(5, 7, 100)]
+
+
+def test_marts_are_replaced_together(spark, tmp_path, monkeypatch):
+    d, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "marts")
+    first = {r["mart"]: r["rows"] for r in io.retail_marts_refresh(spark, d, out=out).collect()}
+    version = marts.current_version(spark, out)
+    assert {m: f.count() for m, f in marts.read_marts(spark, out).items()} == first
+    # A refresh that fails on its last table leaves the old version in use.
+    monkeypatch.setattr(marts.groups, "group_metrics", lambda *a, **b: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        io.retail_marts_refresh(spark, d, out=out)
+    assert marts.current_version(spark, out) == version
+    monkeypatch.undo()
+    io.retail_marts_refresh(spark, d, out=out)
+    assert marts.current_version(spark, out) != version
