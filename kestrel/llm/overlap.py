@@ -35,9 +35,9 @@ from kestrel.operators.materialize import materialize
 from kestrel.session import shuffle_partitions
 
 #: Shingles of one range of hashes, which one task compares.
-RANGE_SHINGLES = 2_000_000
+RANGE_SHINGLES = 1_000_000
 #: Shingles, and texts, of which a task asks at once.
-ASKED_SHINGLES, ASKED_TEXTS = 500_000, 60_000
+ASKED_SHINGLES, ASKED_TEXTS = 250_000, 60_000
 NOBODY = 0xFFFF
 
 
@@ -234,12 +234,16 @@ def _open_pairs(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                          .agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2").select("s")
     entries = materialize(entries.join(mixed_lists, F.col("list") == F.col("s")).drop("s"), "open_lists")
     # First which groups meet in which blocks, then only their members.
-    cells = entries.select("list", "block", "component").distinct()
+    cells = entries.groupBy("list", "block", "component").agg(F.min("n").alias("least"), F.max(F.col("n") - F.col("place")).alias("room"))
     near = cells.select("list", F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block"),
-                        F.col("block").alias("block_a"), F.col("component").alias("component_a"))
-    meeting = near.join(cells, ["list", "block"]).where(
-        (F.col("component_a") < F.col("component"))
-        | ((F.col("component_a") > F.col("component")) & (F.col("block_a") < F.col("block"))))
+                        F.col("block").alias("block_a"), F.col("component").alias("component_a"),
+                        F.col("least").alias("least_a"), F.col("room").alias("room_a"))
+    order = ((F.col("component_a") < F.col("component"))
+             | ((F.col("component_a") > F.col("component")) & (F.col("block_a") < F.col("block"))))
+    # Whole groups are skipped if even their best places leave too few shingles.
+    enough = (100 + percent) * F.least("room", "room_a") >= percent * (F.col("least") + F.col("least_a"))
+    meeting = near.join(cells, ["list", "block"]).where(order & enough) \
+                  .select("list", "block", "component", "block_a", "component_a")
     first = entries.select("list", F.col("block").alias("block_a"), F.col("component").alias("component_a"),
                            F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
     n_a, n_b = F.col("n_a"), F.col("n")

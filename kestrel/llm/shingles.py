@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SIZE = 5
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _RANDOM = np.random.default_rng(20)
 _odd = lambda n: _RANDOM.integers(0, 1 << 63, n, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
