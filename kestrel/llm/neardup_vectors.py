@@ -6,7 +6,9 @@ Several such codes are cut into substrings, one for each table.  Vectors that
 agree in a substring meet in a bucket, and their cosine is taken from the
 original vectors.  So what is found is exact, and only the search may miss
 links.  The length of the substrings and the number of tables follow from the
-number of vectors and the share of links to be found.
+number of vectors, the share of links to be found, and the angles that links have
+as seen from the mean, where the codes are taken: the nearer vectors are to the
+mean, the wider these are.
 
 Equal vectors are one node, so copies are never paired.  Large buckets are cut into
 blocks, and each pair of blocks is a cell that one task compares.  A cell gives
@@ -32,16 +34,44 @@ SAMPLE = 10_000
 ROUNDS = 30
 #: Share of the links just at the least cosine that the tables should find.
 RECALL = 0.97
-#: Vectors that share a bucket on average, if codes are even.
+#: Vectors that share a bucket on average at least, if codes are even.
 PER_BUCKET = 4
+#: Comparisons that cost as much as one more table for a vector.
+CARRY = 100
 BLOCK = 1000
 
 
-def table_shape(rows: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
-    """(bits of a substring, number of tables) for so many vectors."""
-    bits = max(6, round(math.log2(max(rows, 1) / PER_BUCKET)))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
+def link_angles(sample: np.ndarray, mean: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector the angle, as a share of pi, between links just at ``cosine`` once the mean is subtracted."""
+    room = np.maximum(((sample - mean) ** 2).sum(axis=1), 1e-12)
+    return np.arccos(np.clip(1 - (1 - cosine) / room, -1, 1)) / math.pi
+
+
+def count_links(sample: np.ndarray, labels: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector those of the sample that it links with, itself included."""
+    return np.concatenate([((sample[k:k + BLOCK] @ sample.T >= cosine) & (labels[k:k + BLOCK, None] == labels)).sum(axis=1)
+                           for k in range(0, len(sample), BLOCK)])
+
+
+def table_shape(rows: int, angles: np.ndarray, links: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
+    """(bits of a substring, number of tables) that find ``recall`` of the links at the least cost.
+
+    ``angles`` and ``links`` are those of a sample of the ``rows`` vectors.  With no
+    bits, one table compares all vectors, which bounds the cost.
+    """
+    least, shape = CARRY + rows, (0, 1)
+    for bits in range(1, max(6, round(math.log2(max(rows, 1) / PER_BUCKET))) + 1):
+        missed, cost = 1 - (1 - angles) ** bits, CARRY + rows / 2 ** bits
+        enough = lambda tables: np.average(missed ** tables, weights=links) <= 1 - recall
+        low, high = 1, int(least / cost)
+        if high < 1 or not enough(high):
+            continue
+        while low < high:
+            middle = (low + high) // 2
+            low, high = (low, middle) if enough(middle) else (middle + 1, high)
+        if low * cost < least:
+            least, shape = low * cost, (bits, low)
+    return shape
 
 
 def learn_rotation(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -61,10 +91,12 @@ def _keys(vectors: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], bi
     return codes @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def _with_keys(nodes: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
-    sample = matrix(nodes.select("unit").orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toArrow()["unit"].combine_chunks())
+def _with_keys(nodes: DataFrame, rows: int, cosine: float, seed: int) -> DataFrame:
+    taken = nodes.select("label", "unit").orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toArrow()
+    sample = matrix(taken["unit"].combine_chunks())
     random, mean = np.random.default_rng(seed), sample.mean(axis=0)
-    rotations = [learn_rotation(sample - mean, random) for _ in range(-(-bits * tables // sample.shape[1]))]
+    bits, tables = table_shape(rows, link_angles(sample, mean, cosine), count_links(sample, taken["label"].to_numpy(), cosine))
+    rotations = [learn_rotation(sample - mean, random) for _ in range(max(1, -(-bits * tables // sample.shape[1])))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +189,7 @@ def near_duplicates(vectors: DataFrame, cosine: float, seed: int = 3) -> DataFra
     count = nodes.count()
     if not count:
         return _alone(rows)
-    keyed = materialize(_with_keys(nodes, *table_shape(count, cosine), seed), "vector_codes")
+    keyed = materialize(_with_keys(nodes, count, cosine, seed), "vector_codes")
     found = materialize(grouped(_cells(keyed), ["label", "table", "key", "low", "high"])
                         .mapInArrow(_cell_links(cosine), "a long, b long, links long"), "vector_links")
     links = found.groupBy(F.col("a").alias("n")).agg(F.sum("links").alias("links"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import struct
 import zipfile
 
@@ -66,6 +67,22 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert neardup_vectors.near_duplicates(data.limit(0), 0.93).count() == 0
 
 
+def test_near_duplicates_of_vectors_with_a_large_common_mean(spark):
+    random = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    bases = unit(unit(random.normal(size=(1000, 32))) * 0.4 + np.eye(32)[0] * 0.9)
+    aside = random.normal(size=bases.shape)
+    aside = unit(aside - (aside * bases).sum(axis=1, keepdims=True) * bases)
+    vectors = np.concatenate([bases, 0.935 * bases + math.sqrt(1 - 0.935 ** 2) * aside])
+    labels = np.arange(len(vectors)) % 1000 % 100
+    data = spark.createDataFrame([(i, v.tolist(), int(g)) for i, (v, g) in enumerate(zip(vectors, labels))],
+                                 "id long, vector array<double>, label int")
+    linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    found = neardup_vectors.near_duplicates(data, 0.93).agg({"n_links": "sum"}).first()[0]
+    assert 0.9 * linked.sum() <= found <= linked.sum()
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, 3), (3, 7), (5, 5)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
