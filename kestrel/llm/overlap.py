@@ -20,7 +20,7 @@ Equal sets are one node from the start, so copies are never paired.
 
 from __future__ import annotations
 
-import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,7 +79,7 @@ def _questions(sets: list[np.ndarray], ids: list[int], n_ranges: int) -> Iterato
         return number, ids[present].tobytes(), present.tobytes(), owner.tobytes(), hashes.tobytes()
 
     if known.any():
-        yield row(-1, owner[known], hashes[known])
+        yield -1, None, None, owner[known].tobytes(), hashes[known].tobytes()
     asked, owner = hashes[new], np.where(known, np.uint16(NOBODY), owner)[new]
     ranges = ((asked >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
     borders = np.append(np.flatnonzero(np.diff(ranges, prepend=ranges[0] + np.uint64(1))), len(ranges))
@@ -88,7 +88,12 @@ def _questions(sets: list[np.ndarray], ids: list[int], n_ranges: int) -> Iterato
 
 
 def _answers(asked: pa.Table) -> pa.Table:
-    """Of one range, the shared shingles for each group of sets that asked."""
+    """Of one range, the shared shingles for each group of sets that asked.
+
+    What a group knows by itself passes unchanged.
+    """
+    if asked.column("range")[0].as_py() < 0:
+        return asked.select(["asker", "ids", "sizes", "owners", "hashes"])
     asked = asked.sort_by("asker")  # copies of a set then count where they do in all other ranges
     ids, owners, hashes, askers, at = [], [], [], [], 0
     for k, row in enumerate(zip(*(asked.column(c) for c in ("ids", "present", "owners", "hashes")))):
@@ -111,7 +116,8 @@ def _answers(asked: pa.Table) -> pa.Table:
     found = np.flatnonzero(shared & (owners >= 0))
     groups, starts = np.unique(askers[found], return_index=True)
     parts = [found[a:b] for a, b in zip(starts, [*starts[1:], len(found)])]
-    return pa.table({"asker": asked.column("asker").take(pa.array(groups, pa.int64())),
+    nothing = pa.nulls(len(groups), pa.binary())
+    return pa.table({"asker": asked.column("asker").take(pa.array(groups, pa.int64())), "ids": nothing, "sizes": nothing,
                      "owners": pa.array([local[p].tobytes() for p in parts], pa.binary()),
                      "hashes": pa.array([hashes[p].tobytes() for p in parts], pa.binary())})
 
@@ -133,19 +139,18 @@ def _assembled(answers: pa.Table, percent: int) -> pa.Table:
 
 def _shared_shingles(docs: DataFrame, n_ranges: int, percent: int) -> DataFrame:
     """(set_id, n, shared) of the sets that share enough of their shingles with any others."""
-    def ask(open_ones: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The questions about open shingles, or else the sets and their known shingles."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets, their known shingles, and the questions about open ones."""
         seen, held, ids, size = set(), [], [], 0
-        # The same name whenever the task runs, since a partition always has the same texts.
-        asker = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId().to_bytes(8, "little")
 
-        def questions() -> Iterator[pa.RecordBatch]:
-            sizes = np.array([len(s) for s in held], np.int32).tobytes()
-            rows = [(asker, -2, np.array(ids, np.int64).tobytes(), None, None, None, sizes)]
+        def questions() -> pa.RecordBatch:
+            sizes, own = np.array([len(s) for s in held], np.int32).tobytes(), np.array(ids, np.int64).tobytes()
+            # Named by its sets and their order, so that no other sets ever take its answers.
+            asker = int.from_bytes(hashlib.blake2b(task + own, digest_size=8).digest(), "little", signed=True)
+            rows = [(asker, -2, own, None, None, None, sizes)]
             rows += [(asker, *row, None) for row in _questions(held, ids, n_ranges)]
-            rows = [row for row in rows if (row[1] >= 0) == open_ones]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
         for batch in batches:
             for one in shingle_sets(batch.column(0)):
@@ -157,23 +162,19 @@ def _shared_shingles(docs: DataFrame, n_ranges: int, percent: int) -> DataFrame:
                 ids.append(set_id)
                 size += len(one)
                 if size >= ASKED_SHINGLES or len(ids) >= ASKED_TEXTS:
-                    yield from questions()
-                    held, ids, size, asker = [], [], 0, asker + 1
+                    yield questions()
+                    held, ids, size = [], [], 0
         if held:
-            yield from questions()
+            yield questions()
 
     schema = pa.schema([("asker", pa.int64()), ("range", pa.int32()), *((c, pa.binary()) for c in (
         "ids", "present", "owners", "hashes", "sizes"))])
-    # The texts are read twice, which costs less than to keep all questions.
-    asked, kept = (docs.select("text").mapInArrow(
-        functools.partial(ask, open_ones), "asker long, range int, ids binary, present binary, owners binary, "
-                                           "hashes binary, sizes binary") for open_ones in (True, False))
-    answered = asked.groupBy("range").applyInArrow(_answers, "asker long, owners binary, hashes binary")
-    nothing = F.lit(None).cast("binary")
-    known = kept.select("asker", F.when(F.col("range") == -2, F.col("ids")).alias("ids"), "sizes",
-                                            "owners", "hashes")
-    found = (known.union(answered.select("asker", nothing, nothing, "owners", "hashes")).groupBy("asker")
-                  .applyInArrow(lambda rows: _assembled(rows, percent), "set_id long, n int, shared array<long>"))
+    asked = docs.select("text").mapInArrow(ask, "asker long, range int, ids binary, present binary, owners binary, "
+                                                "hashes binary, sizes binary")
+    # Sets travel with their questions: a second reading could meet the texts in another order.
+    found = (asked.withColumn("own", F.when(F.col("range") < 0, F.col("asker"))).groupBy("range", "own")
+                  .applyInArrow(_answers, "asker long, ids binary, sizes binary, owners binary, hashes binary")
+                  .groupBy("asker").applyInArrow(lambda rows: _assembled(rows, percent), "set_id long, n int, shared array<long>"))
     # Of the copies of a set, from several tasks, one has all its shared shingles.
     return found.groupBy("set_id").agg(F.first("n").alias("n"), F.max_by("shared", F.size("shared")).alias("shared"))
 
@@ -262,6 +263,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     included.  Null and empty texts have no shingles and link with nothing.
     Rows that repeat a doc_id are texts of their own.  A component without any
     doc_id has a null component_id.  Equal 64-bit hashes count as equal shingles.
+    ``docs`` is read twice and must give the same rows, in any order.
     """
     sized = materialize(with_sets(docs), "text_sets")
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0

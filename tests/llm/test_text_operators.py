@@ -131,6 +131,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert overlap.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_texts_that_come_in_any_order(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join(random.choice([f"w{k}" for k in range(5000)], 40)) for _ in range(60)]
+
+    def mixed_up(batches):
+        for batch in batches:
+            yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
+
+    docs = frame(spark, texts + [f"{t} more" for t in texts]).coalesce(1).mapInArrow(mixed_up, "doc_id long, text string")
+    rows = overlap.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(i, i % 60) for i in range(120)]
+
+
 def test_shingles_of_sliced_arrays():
     texts = pa.array(["x", *ODD])
     assert [len(s) for s in shingles.shingle_sets(texts.slice(1))] == [len(plain_set(t)) for t in ODD]
