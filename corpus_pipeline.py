@@ -34,11 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the least doc_id.
 
-    Documents without an id stay, since nothing tells which of them to keep.
+    Different texts that share a doc_id are documents of their own, and one of
+    them stays if they are near duplicates.  Of rows with equal doc_id and text
+    one stays.  Documents without an id all stay, since nothing tells which of
+    them to keep.
     """
-    groups = overlap.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key, with_id = F.xxhash64("doc_id", "text"), docs.where("doc_id is not null")
+    groups = overlap.near_duplicates(docs.select(key.alias("doc_id"), "text")) \
+                    .groupBy(F.col("doc_id").alias("_key")).agg(F.first("component_id").alias("component"))
+    ids = with_id.groupBy(key.alias("_key")).agg(F.first("doc_id").alias("id"))
+    kept = groups.join(ids, "_key").groupBy("component").agg(F.min(F.struct("id", "_key"))["_key"].alias("_key"))
+    return (with_id.withColumn("_key", key).join(kept.select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+                   .select(*docs.columns).union(docs.where("doc_id is null")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
