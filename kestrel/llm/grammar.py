@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 
 BIN_BITS = 20
-ROUNDS = 5
 SLICE = 1 << 20
 PAIRS_PER_ROUND = 2048
 #: A pair must save more than its rule takes.
@@ -47,8 +46,7 @@ class Grammar(NamedTuple):
 def _binned(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each pair, and the number of pairs in each bin.
 
-    A bin may count several pairs, which can only make a choice less good,
-    never a result wrong.
+    A bin may count several pairs, so it never counts less than any of them.
     """
     bins, counts = np.empty(len(symbols) - 1, np.int32), np.zeros(1 << BIN_BITS, np.int64)
     for at in range(0, len(bins), SLICE):
@@ -69,42 +67,46 @@ def _keys(symbols: np.ndarray, at) -> np.ndarray:
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, Grammar]:
     """The symbols for ``ids`` and their grammar.
 
-    No rule holds ``end_id``, so each document has symbols of its own.
+    No rule holds ``end_id``, so each document has symbols of its own.  Pairs are
+    replaced until none is frequent or the symbols run out.
     """
     symbols = ids.astype(np.int32)
     first = following = int(symbols.max(initial=0)) + 1
     # Two bytes a symbol are kept where the ids themselves fit.
     room = (1 << 16 if first < 1 << 16 else 1 << 31) - first
     rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        most = min(PAIRS_PER_ROUND, room - len(rules))
-        if most <= 0 or len(symbols) < 2:
-            break
+    while (most := min(PAIRS_PER_ROUND, room - len(rules))) > 0 and len(symbols) > 1:
         bins, counts = _binned(symbols)
-        top = np.argpartition(counts, -most)[-most:]
-        chosen = np.zeros(1 << BIN_BITS, bool)
-        chosen[top[counts[top] >= LEAST_COUNT]] = True
-        at = np.flatnonzero(chosen[bins])
-        # A bin's new symbol stands for one of its pairs.
-        keys, owner = _keys(symbols, at), np.zeros(1 << BIN_BITS, np.int64)
-        owner[bins[at]] = keys
-        at = at[owner[bins[at]] == keys]
-        top = np.flatnonzero(chosen & (owner >> 32 != end_id) & (owner & 0xFFFFFFFF != end_id))
-        if not len(top):
+        ends = np.flatnonzero(symbols == end_id)
+        closed = np.union1d(ends[ends > 0] - 1, ends[ends < len(bins)])
+        counts -= np.bincount(bins[closed], minlength=1 << BIN_BITS)
+        # The fullest bins first; all of them if those hold no frequent pair.
+        for least in (max(LEAST_COUNT, int(np.partition(counts, -most)[-most])), LEAST_COUNT):
+            candidate = (counts >= least)[bins]
+            candidate[closed] = False
+            at = np.flatnonzero(candidate)
+            keys, which, found = np.unique(_keys(symbols, at), return_inverse=True, return_counts=True)
+            top = np.argsort(-found, kind="stable")[:most]
+            top = top[found[top] >= LEAST_COUNT]
+            if len(top):
+                break
+        else:
             break
-        symbol_of = np.zeros(1 << BIN_BITS, np.int32)
+        symbol_of = np.zeros(len(keys), np.int32)
         symbol_of[top] = following + np.arange(len(top))
-        at = at[symbol_of[bins[at]] > 0]
+        new = symbol_of[which]
+        at, new = at[new > 0], new[new > 0]
         # Of pairs that overlap, every second one from the left is replaced.
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
-        at = at[(order - run) % 2 == 0]
+        taken = (order - run) % 2 == 0
+        at, new = at[taken], new[taken]
         grammar = Grammar(first, rules, lengths)
-        pairs = np.stack([owner[top] >> 32, owner[top] & 0xFFFFFFFF], axis=1)
+        pairs = np.stack([keys[top] >> 32, keys[top] & 0xFFFFFFFF], axis=1)
         lengths = np.concatenate([lengths, grammar.symbol_lengths(pairs).sum(axis=1)])
         rules = np.concatenate([rules, pairs])
         following += len(top)
-        symbols[at] = symbol_of[bins[at]]
+        symbols[at] = new
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]

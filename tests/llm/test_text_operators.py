@@ -60,6 +60,14 @@ def test_pair_grammar_gives_every_range_back(ids, data):
         assert grammar.expand_range(rules, symbols, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_long_repeated_passages_become_few_symbols():
+    passage = np.random.default_rng(9).permutation(1024) + 3
+    ids = np.tile(np.append(passage, 2), 20)
+    symbols, rules = grammar.compress(ids, end_id=2)
+    assert rules.expand(symbols).tolist() == ids.tolist()
+    assert len(symbols) == 40
+
+
 def test_token_files_hold_all_documents_in_order(spark, monkeypatch):
     docs = frame(spark, ODD).union(spark.createDataFrame([(None, "no id"), (3, "id again")], "doc_id long, text string"))
     written = token_files.write_tokens(docs, WORDS, files.shared_folder(spark, "tokens_test"), end_id=2)
