@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (chat, files, knn, mixing, neardup_vectors, overlap, pieces, quality, token_files,
+from kestrel.llm import (alignment, chat, files, knn, mixing, neardup_vectors, overlap, pieces, quality, token_files,
                          toxicity, vectors, warc)
 from kestrel.llm.words import held_out
 from kestrel.operators.materialize import materialize
@@ -39,6 +39,20 @@ def encode_pieces(spark: SparkSession, tables_dir: str, model_file: str | None =
                        .alias("decoded_sha256"))
 
 
+def align_tokens(spark: SparkSession, tables_dir: str, byte_file: str | None = None,
+                 piece_file: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers cover its text.
+
+    The files are the 50k byte tokenizer and the 32k piece model in ``TOKENIZER_DIR`` unless given.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    aligned = alignment.align_tokens(load_table(spark, tables_dir, "documents"),
+                                     byte_file or os.path.join(folder, "byte_bpe_50k.json"),
+                                     piece_file or os.path.join(folder, "piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives and list the records read back from them."""
     archives = warc.write_archives(load_table(spark, tables_dir, "pages"),

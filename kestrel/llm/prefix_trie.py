@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from kestrel.llm.rows import arrow_schema, batches
 from kestrel.operators.materialize import materialize
 from kestrel.session import shuffle_partitions
 
@@ -209,11 +207,6 @@ def merged_rows(parts: Iterator[dict]) -> Iterator[tuple]:
         yield path.pop().close()
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(rows, 50_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
 def prefix_trie(conversations: DataFrame) -> DataFrame:
     """All nodes of the trie over conversations (conv_id, turns) of :func:`coded_turns`.
 
@@ -234,14 +227,14 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     known = conversations.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.coalesce("turns", F.array()).alias("turns"))
     ranged = known.repartitionByRange(shuffle_partitions(spark), "turns", "conv_id").sortWithinPartitions("turns", "conv_id")
-    tree_schema, merged_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (_TREE, _MERGED))
+    tree_schema, merged_schema = map(arrow_schema, (_TREE, _MERGED))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(sorted_rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_part, held, size = TaskContext.get().partitionId() << 40, [], 0
 
         def built() -> Iterator[pa.RecordBatch]:
-            return _batches(tree_rows(pa.Table.from_batches(held), first_part), tree_schema)
-        for batch in batches:
+            return batches(tree_rows(pa.Table.frombatches(held), first_part), tree_schema)
+        for batch in sorted_rows:
             held.append(batch)
             size += len(batch) + len(batch.column(1).flatten())
             if size >= HELD_TURNS:
@@ -251,8 +244,8 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
         if held:
             yield from built()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(merged_rows(row for batch in batches for row in batch.to_pylist()), merged_schema)
+    def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches(merged_rows(row for batch in parts for row in batch.to_pylist()), merged_schema)
 
     trees = materialize(ranged.mapInArrow(build, _TREE), "trie_ranges")
     # At most two conversations' openings for each range.
