@@ -6,44 +6,47 @@ found by divide and conquer: look for a common end near the middle, go on with
 both halves, and stop where an interval has none.
 
 Neither tokenizer continues a token across a single space between two other
-characters, so every such space starts a group.  Each task therefore aligns each
-distinct word once.  Documents are handled in blocks; a block lists each pair of
-ids that it links once, with the number of its documents that do, so that
-counting pairs over all documents moves few rows, however common a pair is.
+characters, so every such space starts a group.  Documents are handled in blocks,
+and a block aligns each distinct word once.  It also lists each pair of ids that
+it links once, with the number of its documents that do, so that counting pairs
+over all documents moves few rows, however common a pair is.
 """
 
 from __future__ import annotations
 
+import base64
 import functools
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from kestrel.llm.rows import arrow_schema, batches
+from kestrel.llm.rows import arrow_schema
 from kestrel.llm.segments import ranges
 from kestrel.operators.materialize import materialize
 
-#: Characters of the documents of a block.
-BLOCK_CHARS = 8_000_000
-#: A table with more words than this starts afresh with the next block, which changes no result.
-KNOWN_WORDS = 300_000
+#: How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Characters of the documents of a block, and of the words that are encoded at once.
+BLOCK_CHARS, ENCODED_CHARS = 8_000_000, 1_000
 
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: A text in which some space doesn't start a word.
+_ODD_SPACES = r"^ | $|[\s\pZ\x0b\x1c-\x1f\x85] | [\s\pZ\x0b\x1c-\x1f\x85]"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-_WORDS = "n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<long>, groups array<string>"
-_BLOCK = ("block long, doc_ids array<long>, doc_ends array<long>, words array<int>, "
-          f"{_WORDS}, link_ends array<long>, links array<int>, times array<int>, "
-          "pairs array<struct<a: int, b: int, docs: long>>")
+_BLOCK = ("block long, doc_ids array<long>, doc_ends array<long>, words array<long>, n_a array<long>, "
+          "n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
+          "link_ends array<long>, links array<long>, times array<long>, "
+          "pairs array<struct<a: long, b: long, docs: long>>")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
             "groups string")
 
@@ -53,146 +56,180 @@ def cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
 
     Takes the ascending end offsets of all tokens; the last ones must be equal.
     """
-    found, spans = [], [(0, len(ends_a), 0, len(ends_b))]
+    found, spans = [], [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while spans:
         first_a, last_a, first_b, last_b = spans.pop()
-        # Ends before the last one of the interval, from the middle outwards.
-        middle = (first_a + last_a - 1) // 2
-        for step in range(last_a - first_a):
-            at = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-            if not first_a <= at < last_a - 1:
-                continue
-            same = bisect_left(ends_b, ends_a[at], first_b, last_b - 1)
-            if same < last_b - 1 and ends_b[same] == ends_a[at]:
+        if last_a - first_a > 1 and last_b - first_b > 1:
+            below = (first_a + last_a - 2) // 2
+            above = below + 1
+            # Ends before the interval's own, from the middle outwards.
+            while below >= first_a or above < last_a - 1:
+                for at in (below, above):
+                    if first_a <= at < last_a - 1:
+                        same = bisect_left(ends_b, ends_a[at], first_b, last_b - 1)
+                        if ends_b[same] == ends_a[at]:
+                            break
+                else:
+                    below, above = below - 1, above + 1
+                    continue
                 spans += (at + 1, last_a, same + 1, last_b), (first_a, at + 1, first_b, same + 1)
                 break
+            else:
+                found.append((last_a, last_b))
         else:
             found.append((last_a, last_b))
     return found
 
 
-def _byte_signs() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values (from 0 up) in ascending order."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the values up to each end, from the end before it."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
+
+
+def _lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Where each text's words end, all words as positions, and the distinct words."""
+    found = pc.split_pattern(texts, " ")
+    odd = np.flatnonzero(pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, _ODD_SPACES))
+                         .to_numpy(zero_copy_only=False))
+    if len(odd):
+        split = [_WORD_START.split(text) if text else [] for text in texts.take(pa.array(odd)).to_pylist()]
+        source = np.arange(len(texts))
+        source[odd] = len(texts) + np.arange(len(odd))
+        found = pa.concat_arrays([found, pa.array(split, found.type)]).take(pa.array(source))
+    words = found.flatten().dictionary_encode()
+    return (np.cumsum(found.value_lengths().to_numpy().astype(np.int64)),
+            words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist())
 
 
 class Aligner:
-    """Aligns words, each distinct one once; rows of its lists belong to words."""
+    """Both tokenizers, with the bytes of every token."""
 
-    def __init__(self, byte_file: str, piece_file: str):
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
+    def __init__(self, rank_file: str, piece_file: str):
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        signs = _byte_signs()
-        self.bytes_a = [bytes(signs[c] for c in self.a.id_to_token(k)) if set(self.a.id_to_token(k)) <= signs.keys()
-                        else self.a.id_to_token(k).encode() for k in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.bytes_a[rank] = token
         self.bytes_b = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode()
                         for p in pieces]
-        self.reset()
-
-    def reset(self) -> None:
-        self.row: dict[str, int] = {}
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.groups: list[str | None] = []  # None: a tokenizer changes the word's text
-        self.link_ends, self.pairs, self.times = [0], [], []
-
-    def add(self, words: list[str]) -> None:
-        """Align words that have no row yet."""
-        marked = [" " + word for word in words]
-        for word, text, a, b in zip(words, marked, self.a.encode_batch_fast(marked, add_special_tokens=False),
-                                    self.b.encode(words, num_threads=1)):
-            self.row[word] = len(self.row)
-            self._align(text.encode(), a.ids, b)
-            self.link_ends.append(len(self.pairs))
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> None:
-        parts_a, parts_b = [self.bytes_a[k] for k in a], [self.bytes_b[k] for k in b]
-        if b"".join(parts_a) != text or b"".join(parts_b) != text:
-            self.groups.append(None)
-            self.sizes.append((0, 0, 0, 0))
-            return
-        listed, links, at_a, at_b = [], 0, 0, 0
-        for end_a, end_b in cuts(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))):
-            in_a, in_b = a[at_a:end_a], b[at_b:end_b]
-            listed.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-            links += len(in_a) * len(in_b)
-            if len(in_a) == len(in_b) == 1:
-                self.pairs.append(in_a[0] << 32 | in_b[0])
-                self.times.append(1)
-            else:
-                of_b = Counter(in_b).items()
-                for x, times in Counter(in_a).items():
-                    for y, more in of_b:
-                        self.pairs.append(x << 32 | y)
-                        self.times.append(times * more)
-            at_a, at_b = end_a, end_b
-        self.groups.append(";".join(listed))
-        self.sizes.append((len(a), len(b), len(listed), links))
-
-    def block(self, number: int, doc_ids: list[int | None], texts: list[str]) -> tuple:
-        """One row of ``_BLOCK``; a document whose text a tokenizer changes has no words."""
-        if len(self.row) > KNOWN_WORDS:
-            self.reset()
-        words = [_WORD_START.split(text) if text else [] for text in texts]
-        self.add(list({word for own in words for word in own}.difference(self.row)))
-        rows = [[self.row[word] for word in own] for own in words]
-        changed = {k for k, groups in enumerate(self.groups) if groups is None}
-        if changed:
-            rows = [own if changed.isdisjoint(own) else [] for own in rows]
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        used, local = np.unique(np.fromiter((r for own in rows for r in own), np.int64, int(sizes.sum())),
-                                return_inverse=True)
-        ends = np.array(self.link_ends)
-        lengths = ends[used + 1] - ends[used]
-        at = ranges(ends[used], lengths)
-        pairs, links = np.unique(np.array(self.pairs, np.int64)[at], return_inverse=True)
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, b))) for b in (self.bytes_a, self.bytes_b))
+        self.ids = max(len(self.bytes_a), len(pieces))
+        self.listed = pa.array([f"{k}{sign}" for sign in (",", "|", ";", "") for k in range(self.ids)])
+
+    def encode(self, words: list[str]) -> tuple[list[int], list[int], list[int]]:
+        """The ids of both tokenizers for words in a row, and which words one of them changes.
+
+        Changed words, which have no ids, are found by halving the row.
+        """
+        text = " ".join(words)
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+        if b"".join([self.bytes_a[k] for k in a]) == (" " + text).encode() == b"".join([self.bytes_b[k] for k in b]):
+            return a, b, []
+        if len(words) == 1:
+            return [], [], [0]
+        half = len(words) // 2
+        first, second = self.encode(words[:half]), self.encode(words[half:])
+        return first[0] + second[0], first[1] + second[1], first[2] + [half + k for k in second[2]]
+
+    def encode_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`encode`, and the length in bytes of each word with its space (0: changed)."""
+        sizes = pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64) + 1
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENCODED_CHARS, prepend=-1)).tolist()
+        found = [self.encode(words[start:end]) for start, end in zip(starts, [*starts[1:], len(words)])]
+        a, b = (np.fromiter(chain.from_iterable(f[k] for f in found), np.int64) for k in (0, 1))
+        changed = np.array([start + k for start, f in zip(starts, found) for k in f[2]], np.int64)
+        sizes[changed] = 0
+        return a, b, changed, sizes
+
+    def block(self, number: int, doc_ids: pa.Array, texts: pa.Array) -> dict:
+        """The columns of ``_BLOCK``; a document whose text a tokenizer changes has no words."""
+        doc_ends, words, distinct = words_of(texts)
+        a, b, changed, sizes = self.encode_all(distinct)
+        doc = np.repeat(np.arange(len(texts)), np.diff(doc_ends, prepend=0))
+        if len(changed):
+            whole = np.ones(len(texts), bool)
+            whole[doc[np.isin(words, changed)]] = False
+            doc, words = doc[whole[doc]], words[whole[doc]]
+            doc_ends = np.cumsum(np.bincount(doc, minlength=len(texts)))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        group_a, group_b = np.array(cuts(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 2).T
+        word_ends = np.cumsum(sizes)
+        # Changed words are empty, so an end is that of the first word that reaches it.
+        word = np.searchsorted(word_ends, ends_a[group_a - 1])
+        sizes_a, sizes_b = np.diff(group_a, prepend=0), np.diff(group_b, prepend=0)
+        per_word = lambda values: np.bincount(word, values, len(distinct)).astype(np.int64)
+
+        # Links between the distinct ids of each group, with how many tokens have them.
+        held = []
+        for ids, in_group in ((a, sizes_a), (b, sizes_b)):
+            coded = np.sort(np.repeat(np.arange(len(word)), in_group) << 32 | ids)
+            first = np.flatnonzero(np.diff(coded, prepend=-1))
+            held.append((coded[first] >> 32, coded[first] & 0xFFFFFFFF, np.diff(first, append=len(coded))))
+        (of_a, id_a, times_a), (of_b, id_b, times_b) = held
+        many = np.bincount(of_b, minlength=len(word))
+        other = ranges((np.cumsum(many) - many)[of_a], many[of_a])
+        pairs, links = np.unique(np.repeat(id_a, many[of_a]) << 32 | id_b[other], return_inverse=True)
+        lengths = np.bincount(np.repeat(word[of_a], many[of_a]), minlength=len(distinct))
         link_ends = np.cumsum(lengths)
+
         # Every document counts once for each pair that it links.
-        held = np.unique(np.repeat(np.arange(len(rows)), sizes) * len(used) + local)
-        word = held % max(len(used), 1)
-        of_doc = np.repeat(held // max(len(used), 1), lengths[word]) * len(pairs) \
-            + links[ranges((link_ends - lengths)[word], lengths[word])]
-        docs = np.bincount(np.unique(of_doc) % max(len(pairs), 1), minlength=len(pairs))
-        counted = [{"a": a, "b": b, "docs": n} for a, b, n in zip(
-            (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), docs.tolist())]
-        per_word = np.array(self.sizes, np.int64).reshape(-1, 4)[used].T
-        return (number, doc_ids, np.cumsum(sizes), local, *per_word, [self.groups[k] for k in used.tolist()],
-                link_ends, links, np.array(self.times, np.int64)[at], counted)
+        in_doc = _distinct(doc << 32 | words)
+        at = in_doc & 0xFFFFFFFF
+        linked = _distinct(np.repeat(in_doc >> 32, lengths[at]) << 32 | links[ranges((link_ends - lengths)[at], lengths[at])])
+        docs = np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
+        return {"block": number, "doc_ids": doc_ids, "doc_ends": doc_ends, "words": words,
+                "n_a": per_word(sizes_a), "n_b": per_word(sizes_b), "n_groups": per_word(None),
+                "n_links": per_word(sizes_a * sizes_b), "groups": self._listed(a, b, group_a, group_b, word, len(distinct)),
+                "link_ends": link_ends, "links": links, "times": np.repeat(times_a, many[of_a]) * times_b[other],
+                "pairs": pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, docs)],
+                                                    ["a", "b", "docs"])}
+
+    def _listed(self, a, b, group_a, group_b, word, n_words: int) -> pa.Array:
+        """``a1,a2|b1;a3|b2,b3`` for each word."""
+        sign_a, sign_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        sign_a[group_a - 1], sign_b[group_b - 1] = 1, np.where(np.diff(word, append=-1), 3, 2)
+        coded = np.empty(len(a) + len(b), np.int64)
+        before_a = np.concatenate([[0], group_b[:-1]]) if len(group_b) else group_b
+        coded[np.arange(len(a)) + np.repeat(before_a, np.diff(group_a, prepend=0))] = sign_a * self.ids + a
+        coded[np.arange(len(b)) + np.repeat(group_a, np.diff(group_b, prepend=0))] = sign_b * self.ids + b
+        ends = np.cumsum(np.bincount(word, np.diff(group_a + group_b, prepend=0), n_words)).astype(np.int64)
+        return pc.binary_join(_lists(ends, self.listed.take(pa.array(coded))), "")
 
 
 @functools.cache
-def aligner(byte_file: str, piece_file: str) -> Aligner:
-    return Aligner(byte_file, piece_file)
-
-
-def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sums of the values up to each end, from the end before it."""
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
+def aligner(rank_file: str, piece_file: str) -> Aligner:
+    return Aligner(rank_file, piece_file)
 
 
 def _documents(row: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Rows of ``_ALIGNED`` from a block with the ``counts`` and ``best`` of its pairs."""
     value = {name: row[name].values.to_numpy(zero_copy_only=False) for name in row if name not in ("block", "groups")}
     ends, words, links = value["doc_ends"], value["words"], value["links"]
-    counts = value["counts"][links] * value["times"] if len(links) else links
-    best = value["best"][links] * value["times"] if len(links) else links
-    columns = [_sums(of_word[words], ends) for of_word in (
-        value["n_a"], value["n_b"], value["n_groups"], value["n_links"],
-        _sums(best, value["link_ends"]), _sums(counts, value["link_ends"]))]
-    groups = row["groups"].values.to_pylist()
-    starts = np.concatenate([[0], ends[:-1]]).tolist()
-    joined = [";".join([groups[w] for w in words[start:end].tolist()]) for start, end in zip(starts, ends.tolist())]
-    return pa.RecordBatch.from_arrays([row["doc_ids"].values, *(pa.array(c, pa.int64()) for c in columns),
-                                       pa.array(joined, pa.string())], schema=schema)
-
-
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Align the tokens of ``byte_file`` (A) and ``piece_file`` (B) in the documents (doc_id, text).
-
-    A sees a space before the text, as B does by itself.  Returns for each row
+    of_word = [value[name] for name in ("n_a", "n_b", "n_groups", "n_links")] + [
+        _sums(value[name][links] * value["times"], value["link_ends"]) for name in ("best", "counts")]
+    groups = pc.binary_join(_lists(ends, row["groups"].values.take(pa.array(words))), ";")
+    return pa.RecordBatch.from_arrays([row["doc_ids"].values, *(pa.array(_sums(v[words], ends), pa.int64()) for v in of_word),
+                                       groups.cast(pa.string())], schema=schema)
+
+
+def align_tokens(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
+    """Align the tokens of two tokenizers in the documents (doc_id, text).
+
+    A has the byte-level vocabulary of ``rank_file`` (a token in base64 and its
+    rank per line), B is the SentencePiece model ``piece_file``.  A sees a space before the text, as B does by itself.  Returns for each row
     doc_id, n_a and n_b (tokens), n_groups, n_links (pairs of an A and a B token
     in one group), n_best (links whose pair of ids is the most common one of its
     A id), count_sum (over links, how many documents link their pair of ids), and
@@ -204,22 +241,29 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """
     block_schema, aligned_schema = arrow_schema(_BLOCK), arrow_schema(_ALIGNED)
 
-    def align(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = aligner(byte_file, piece_file)
-        number, doc_ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def block() -> Iterator[pa.RecordBatch]:
-            return batches(iter([found.block(number, doc_ids, texts)]), block_schema)
-        for batch in batches_in:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size >= BLOCK_CHARS:
-                    yield from block()
-                    number, doc_ids, texts, size = number + 1, [], [], 0
-        if texts:
-            yield from block()
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, number, held, size = aligner(rank_file, piece_file), TaskContext.get().partitionId() << 32, [], 0
+
+        def block() -> pa.RecordBatch:
+            docs = pa.Table.from_batches(held).combine_chunks()
+            row = found.block(number, *(docs[k].combine_chunks() for k in (0, 1)))
+            return pa.RecordBatch.from_arrays([
+                pa.array([row[f.name]], f.type) if f.name == "block" else
+                _lists([len(row[f.name])], pa.array(row[f.name])).cast(f.type) for f in block_schema], schema=block_schema)
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1), "")
+            part = (size + np.cumsum(pc.utf8_length(texts).to_numpy().astype(np.int64))) // BLOCK_CHARS
+            batch = pa.RecordBatch.from_arrays([batch.column(0), texts], ["doc_id", "text"])
+            start = 0
+            # The document that reaches a block's size is its last.
+            for end in (np.flatnonzero(np.diff(part, prepend=0)) + 1).tolist():
+                held.append(batch.slice(start, end - start))
+                yield block()
+                number, held, start = number + 1, [], end
+            held.append(batch.slice(start))
+            size = sum(pc.sum(pc.utf8_length(b.column(1))).as_py() or 0 for b in held)
+        if sum(map(len, held)):
+            yield block()
 
     def collect(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks:
@@ -234,5 +278,5 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("at", "count", "best"))).alias("counted"))
     none = F.array().cast("array<struct<at: int, count: long, best: boolean>>")
     return blocks.drop("pairs").join(of_block, "block", "left").withColumn("counted", F.coalesce("counted", none)) \
-                 .select("*", F.col("counted.count").alias("counts"), F.col("counted.best").cast("array<int>").alias("best")) \
+                 .select("*", F.col("counted.count").alias("counts"), F.col("counted.best").cast("array<long>").alias("best")) \
                  .drop("counted").mapInArrow(collect, _ALIGNED)

@@ -39,15 +39,15 @@ def encode_pieces(spark: SparkSession, tables_dir: str, model_file: str | None =
                        .alias("decoded_sha256"))
 
 
-def align_tokens(spark: SparkSession, tables_dir: str, byte_file: str | None = None,
+def align_tokens(spark: SparkSession, tables_dir: str, rank_file: str | None = None,
                  piece_file: str | None = None) -> DataFrame:
     """Per document, how the tokens of two tokenizers cover its text.
 
-    The files are the 50k byte tokenizer and the 32k piece model in ``TOKENIZER_DIR`` unless given.
+    The files are the ranks of the 50k byte tokenizer and the 32k piece model in ``TOKENIZER_DIR`` unless given.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
     aligned = alignment.align_tokens(load_table(spark, tables_dir, "documents"),
-                                     byte_file or os.path.join(folder, "byte_bpe_50k.json"),
+                                     rank_file or os.path.join(folder, "byte_bpe_50k.tiktoken"),
                                      piece_file or os.path.join(folder, "piece_bpe_32k.model"))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                           F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
