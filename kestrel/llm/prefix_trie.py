@@ -233,7 +233,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
         first_part, held, size = TaskContext.get().partitionId() << 40, [], 0
 
         def built() -> Iterator[pa.RecordBatch]:
-            return batches(tree_rows(pa.Table.frombatches(held), first_part), tree_schema)
+            return batches(tree_rows(pa.Table.from_batches(held), first_part), tree_schema)
         for batch in sorted_rows:
             held.append(batch)
             size += len(batch) + len(batch.column(1).flatten())
