@@ -19,7 +19,6 @@ import functools
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm import files
 from kestrel.llm.rows import arrow_schema
 from kestrel.llm.segments import ranges
 from kestrel.operators.materialize import materialize
@@ -37,16 +37,14 @@ from kestrel.operators.materialize import materialize
 #: How byte-level tokenizers of this kind split a text before they merge bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters of the documents of a block, and of the words that are encoded at once.
-BLOCK_CHARS, ENCODED_CHARS = 8_000_000, 1_000
+BLOCK_CHARS, ENCODED_CHARS = 3_000_000, 1_000
 
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: A text in which some space doesn't start a word.
 _ODD_SPACES = r"^ | $|[\s\pZ\x0b\x1c-\x1f\x85] | [\s\pZ\x0b\x1c-\x1f\x85]"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-_BLOCK = ("block long, doc_ids array<long>, doc_ends array<long>, words array<long>, n_a array<long>, "
-          "n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
-          "link_ends array<long>, links array<long>, times array<long>, "
-          "pairs array<struct<a: long, b: long, docs: long>>")
+#: A pair of ids that ``docs`` documents of a block link.  Pairs are numbered from 0; number -1 names the block's file.
+_PAIRS = "block long, at int, file string, a int, b int, docs long"
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
             "groups string")
 
@@ -144,31 +142,39 @@ class Aligner:
         first, second = self.encode(words[:half]), self.encode(words[half:])
         return first[0] + second[0], first[1] + second[1], first[2] + [half + k for k in second[2]]
 
-    def encode_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """As :meth:`encode`, and the length in bytes of each word with its space (0: changed)."""
+    def align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and of B for the words in a row, groups as in :func:`cuts`, each group's word, and changed words."""
         sizes = pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64) + 1
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENCODED_CHARS, prepend=-1)).tolist()
-        found = [self.encode(words[start:end]) for start, end in zip(starts, [*starts[1:], len(words)])]
-        a, b = (np.fromiter(chain.from_iterable(f[k] for f in found), np.int64) for k in (0, 1))
-        changed = np.array([start + k for start, f in zip(starts, found) for k in f[2]], np.int64)
-        sizes[changed] = 0
-        return a, b, changed, sizes
-
-    def block(self, number: int, doc_ids: pa.Array, texts: pa.Array) -> dict:
-        """The columns of ``_BLOCK``; a document whose text a tokenizer changes has no words."""
+        found, at = [], np.zeros(2, np.int64)
+        for start, end in zip(starts, [*starts[1:], len(words)]):
+            a, b, changed = self.encode(words[start:end])
+            a, b, changed = np.array(a, np.int64), np.array(b, np.int64), np.array(changed, np.int64)
+            ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+            groups = np.array(cuts(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 2)
+            # Changed words are empty, so an end is that of the first word that reaches it.
+            reached = sizes[start:end].copy()
+            reached[changed] = 0
+            word = np.searchsorted(np.cumsum(reached), ends_a[groups[:, 0] - 1])
+            found.append((a.astype(np.int32), b.astype(np.int32), groups + at, word + start, changed + start))
+            at = at + (len(a), len(b))
+        none = np.zeros(0, np.int64)
+        return tuple(np.concatenate(part) for part in zip((none, none, none.reshape(0, 2), none, none), *found))
+
+    def block(self, doc_ids: pa.Array, texts: pa.Array) -> tuple[pa.RecordBatch, tuple[np.ndarray, ...]]:
+        """All about a block but its pairs, as one row of lists, and the pairs' a, b and number of documents.
+
+        A document whose text a tokenizer changes has no words.
+        """
         doc_ends, words, distinct = words_of(texts)
-        a, b, changed, sizes = self.encode_all(distinct)
+        a, b, groups, word, changed = self.align(distinct)
         doc = np.repeat(np.arange(len(texts)), np.diff(doc_ends, prepend=0))
         if len(changed):
             whole = np.ones(len(texts), bool)
             whole[doc[np.isin(words, changed)]] = False
             doc, words = doc[whole[doc]], words[whole[doc]]
             doc_ends = np.cumsum(np.bincount(doc, minlength=len(texts)))
-        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
-        group_a, group_b = np.array(cuts(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 2).T
-        word_ends = np.cumsum(sizes)
-        # Changed words are empty, so an end is that of the first word that reaches it.
-        word = np.searchsorted(word_ends, ends_a[group_a - 1])
+        group_a, group_b = groups.T
         sizes_a, sizes_b = np.diff(group_a, prepend=0), np.diff(group_b, prepend=0)
         per_word = lambda values: np.bincount(word, values, len(distinct)).astype(np.int64)
 
@@ -190,12 +196,13 @@ class Aligner:
         at = in_doc & 0xFFFFFFFF
         linked = _distinct(np.repeat(in_doc >> 32, lengths[at]) << 32 | links[ranges((link_ends - lengths)[at], lengths[at])])
         docs = np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
-        return {"block": number, "doc_ids": doc_ids, "doc_ends": doc_ends, "words": words,
-                "n_a": per_word(sizes_a), "n_b": per_word(sizes_b), "n_groups": per_word(None),
-                "n_links": per_word(sizes_a * sizes_b), "groups": self._listed(a, b, group_a, group_b, word, len(distinct)),
-                "link_ends": link_ends, "links": links, "times": np.repeat(times_a, many[of_a]) * times_b[other],
-                "pairs": pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (pairs >> 32, pairs & 0xFFFFFFFF, docs)],
-                                                    ["a", "b", "docs"])}
+        columns = {
+            "doc_ids": doc_ids, "doc_ends": doc_ends, "words": words, "n_a": per_word(sizes_a), "n_b": per_word(sizes_b),
+            "n_groups": per_word(None), "n_links": per_word(sizes_a * sizes_b),
+            "groups": self._listed(a, b, group_a, group_b, word, len(distinct)), "link_ends": link_ends, "links": links,
+            "times": np.repeat(times_a, many[of_a]) * times_b[other]}
+        row = {name: _lists([len(values)], pa.array(values)) for name, values in columns.items()}
+        return pa.RecordBatch.from_pydict(row), (pairs >> 32, pairs & 0xFFFFFFFF, docs)
 
     def _listed(self, a, b, group_a, group_b, word, n_words: int) -> pa.Array:
         """``a1,a2|b1;a3|b2,b3`` for each word."""
@@ -214,15 +221,16 @@ def aligner(rank_file: str, piece_file: str) -> Aligner:
     return Aligner(rank_file, piece_file)
 
 
-def _documents(row: dict, schema: pa.Schema) -> pa.RecordBatch:
-    """Rows of ``_ALIGNED`` from a block with the ``counts`` and ``best`` of its pairs."""
-    value = {name: row[name].values.to_numpy(zero_copy_only=False) for name in row if name not in ("block", "groups")}
-    ends, words, links = value["doc_ends"], value["words"], value["links"]
-    of_word = [value[name] for name in ("n_a", "n_b", "n_groups", "n_links")] + [
-        _sums(value[name][links] * value["times"], value["link_ends"]) for name in ("best", "counts")]
-    groups = pc.binary_join(_lists(ends, row["groups"].values.take(pa.array(words))), ";")
-    return pa.RecordBatch.from_arrays([row["doc_ids"].values, *(pa.array(_sums(v[words], ends), pa.int64()) for v in of_word),
-                                       groups.cast(pa.string())], schema=schema)
+def _documents(block: pa.RecordBatch, counts: np.ndarray, best: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+    """Rows of ``_ALIGNED`` from a block and the counts of its pairs."""
+    value = {name: block[name].values for name in block.schema.names}
+    ends, words, links, times, link_ends = (value[name].to_numpy() for name in (
+        "doc_ends", "words", "links", "times", "link_ends"))
+    of_word = [value[name].to_numpy() for name in ("n_a", "n_b", "n_groups", "n_links")] + [
+        _sums(of_pair[links] * times, link_ends) for of_pair in (best, counts)]
+    groups = pc.binary_join(_lists(ends, value["groups"].take(value["words"])), ";")
+    return pa.RecordBatch.from_arrays([value["doc_ids"], *(pa.array(_sums(v[words], ends), pa.int64()) for v in of_word),
+                                       groups], schema=schema)
 
 
 def align_tokens(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
@@ -239,17 +247,24 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
     documents.  Texts that are null or empty, or that a tokenizer doesn't give
     back unchanged, have no tokens.  Rows that repeat count each.
     """
-    block_schema, aligned_schema = arrow_schema(_BLOCK), arrow_schema(_ALIGNED)
+    folder = files.shared_folder(docs.sparkSession, "aligned")
+    pair_schema, aligned_schema = arrow_schema(_PAIRS), arrow_schema(_ALIGNED)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, number, held, size = aligner(rank_file, piece_file), TaskContext.get().partitionId() << 32, [], 0
 
         def block() -> pa.RecordBatch:
-            docs = pa.Table.from_batches(held).combine_chunks()
-            row = found.block(number, *(docs[k].combine_chunks() for k in (0, 1)))
+            rows = pa.Table.from_batches(held).combine_chunks()
+            row, pairs = found.block(*(rows[k].combine_chunks() for k in (0, 1)))
+            file, stream = files.create(folder, ".arrow")
+            with stream, pa.ipc.new_stream(stream, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(row)
+            n = len(pairs[0])
             return pa.RecordBatch.from_arrays([
-                pa.array([row[f.name]], f.type) if f.name == "block" else
-                _lists([len(row[f.name])], pa.array(row[f.name])).cast(f.type) for f in block_schema], schema=block_schema)
+                pa.array(np.full(n + 1, number)), pa.array(np.arange(-1, n, dtype=np.int32)),
+                pa.array([file] + [None] * n, pa.string()),
+                *(pa.array(np.concatenate([[0], values]), f.type) for values, f in zip(pairs, list(pair_schema)[3:]))],
+                schema=pair_schema)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             part = (size + np.cumsum(pc.utf8_length(texts).to_numpy().astype(np.int64))) // BLOCK_CHARS
@@ -265,18 +280,30 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
         if sum(map(len, held)):
             yield block()
 
-    def collect(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks:
-            for k in range(len(batch)):
-                yield _documents({name: batch.column(name)[k] for name in batch.schema.names}, aligned_schema)
-
-    blocks = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _BLOCK), "aligned_blocks")
-    pairs = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).select("block", "at", "pair.*")
-    counts = pairs.groupBy("a", "b").agg(F.sum("docs").alias("count")) \
-                  .withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("a")))
-    of_block = pairs.join(counts, ["a", "b"]).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("at", "count", "best"))).alias("counted"))
-    none = F.array().cast("array<struct<at: int, count: long, best: boolean>>")
-    return blocks.drop("pairs").join(of_block, "block", "left").withColumn("counted", F.coalesce("counted", none)) \
-                 .select("*", F.col("counted.count").alias("counts"), F.col("counted.best").cast("array<long>").alias("best")) \
-                 .drop("counted").mapInArrow(collect, _ALIGNED)
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks follow each other, each with its file before the counts of its pairs."""
+        file, held = None, []
+
+        def documents() -> pa.RecordBatch:
+            counted = pa.Table.from_batches(held)
+            with files.open_ranges(file) as stream, pa.ipc.open_stream(stream) as reader:
+                return _documents(reader.read_next_batch(), counted["count"].to_numpy(), counted["best"].to_numpy(), aligned_schema)
+        for batch in batches:
+            firsts = np.flatnonzero(batch["at"].to_numpy() < 0).tolist()
+            for start, end in zip([0, *firsts], [*firsts, len(batch)]):
+                if start in firsts and end > start:
+                    if file:
+                        yield documents()
+                    file, held = batch["file"][start].as_py(), []
+                    start += 1
+                held.append(batch.select(["count", "best"]).slice(start, end - start))
+        if file:
+            yield documents()
+
+    pairs = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _PAIRS), "aligned_pairs")
+    linked = pairs.where("at >= 0")
+    counts = linked.groupBy("a", "b").agg(F.sum("docs").alias("count")) \
+                   .withColumn("best", (F.col("count") == F.max("count").over(Window.partitionBy("a"))).cast("long"))
+    counted = linked.join(counts, ["a", "b"]).select("block", "at", F.lit(None).cast("string").alias("file"), "count", "best")
+    heads = pairs.where("at < 0").select("block", "at", "file", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    return counted.union(heads).repartition("block").sortWithinPartitions("block", "at").mapInArrow(collect, _ALIGNED)
