@@ -54,3 +54,26 @@ def global_row_number(df: DataFrame, order: list[Column], out_col: str = "row_nu
     if total_col:
         out = out.withColumnRenamed("_total", total_col)
     return out.drop("_range", "_local", "_offset", "_total")
+
+
+def next_ids(rows: DataFrame, stored: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
+    """Add ``id_col`` to new rows: dense ids in ``order`` that continue those of ``stored``.
+
+    The first id is the greatest stored one plus 1, or 1 if nothing is stored.
+    """
+    last = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).first()[0]
+    return global_row_number(rows, order, "_n").withColumn(id_col, F.col("_n") + last).drop("_n")
+
+
+def append_with_ids(stored: DataFrame, rows: DataFrame, order: list[Column], id_col: str = "id",
+                    defaults: dict[str, object] | None = None) -> DataFrame:
+    """``stored`` followed by new rows, which get the next ids in ``order``.
+
+    A column that the new rows lack, or hold as null, takes its value in
+    ``defaults``, and null without one.
+    """
+    numbered = next_ids(rows.drop(id_col), stored, order, id_col)
+    def value(field):
+        given = numbered[field.name] if field.name in numbered.columns else F.lit(None)
+        return F.coalesce(given, F.lit((defaults or {}).get(field.name))).cast(field.dataType).alias(field.name)
+    return stored.unionByName(numbered.select([value(field) for field in stored.schema]))

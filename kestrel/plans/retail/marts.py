@@ -8,24 +8,15 @@ new marts, and a rerun replaces all three together.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from kestrel.operators import versions
 from kestrel.operators.materialize import materialize
+from kestrel.operators.versions import current_version
 from kestrel.plans.retail import groups
 from kestrel.plans.retail.base import DEFAULT_AS_OF
 
 MARTS = ("purchase_history", "purchase_periods", "group_metrics")
-COMMIT_MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def refresh_marts(spark: SparkSession, detail: DataFrame, root: str, as_of=DEFAULT_AS_OF,
@@ -36,8 +27,7 @@ def refresh_marts(spark: SparkSession, detail: DataFrame, root: str, as_of=DEFAU
     (``groups.history_detail``); it is written once so that every mart reads
     the same computed rows, even if an executor is lost.
     """
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex
-    vdir = f"{root.rstrip('/')}/versions/{version}"
+    vdir = versions.new_version(root)
     facts = materialize(detail, "marts_detail")
     key = ["customer_id", "txn_id", "txn_date", "group_id"]
 
@@ -52,28 +42,13 @@ def refresh_marts(spark: SparkSession, detail: DataFrame, root: str, as_of=DEFAU
           .write.parquet(f"{vdir}/group_metrics")
 
     counts = [(m, spark.read.parquet(f"{vdir}/{m}").count()) for m in MARTS]
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-         .write.text(f"{vdir}/{COMMIT_MARKER}")
+    versions.commit(spark, vdir)
     return spark.createDataFrame(counts, "mart string, rows long")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version folder that carries a commit marker."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/versions")
-    if not fs.exists(base):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(base)), reverse=True)
-    for name in names:
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{root.rstrip('/')}/versions/{name}/{COMMIT_MARKER}")
-        if fs.exists(marker):
-            return name
-    return None
-
-
 def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The marts of the newest committed refresh."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed marts under {root}")
-    return {m: spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{m}") for m in MARTS}
+    return {m: spark.read.parquet(f"{version}/{m}") for m in MARTS}

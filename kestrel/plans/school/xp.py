@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ranking import global_row_number
+from kestrel.operators.ranking import next_ids
 from kestrel.plans.school.outcomes import PASSED, check_outcomes
 
 
@@ -40,23 +40,18 @@ def top_xp_peer(checks: DataFrame, xp: DataFrame) -> DataFrame:
     return total_xp(checks, xp).orderBy(F.col("xp").desc(), F.col("peer").asc()).limit(1)
 
 
-def award_xp(checks: DataFrame, reviews: DataFrame, tasks: DataFrame, xp: DataFrame,
-             id_offset: int | None = None) -> DataFrame:
+def award_xp(checks: DataFrame, reviews: DataFrame, tasks: DataFrame, xp: DataFrame) -> DataFrame:
     """New XP rows (id, check_id, amount): each passed check earns its task's max_xp.
 
     Ids continue the xp table without gaps in check_id order: the smallest
     check gets max(xp.id) + 1.  Numbering uses the distributed rank, so no
-    single task holds all awards.  ``id_offset`` overrides max(xp.id).
+    single task holds all awards.
     """
-    if id_offset is None:
-        top = xp.agg(F.max("id").alias("m")).first()
-        id_offset = int(top["m"]) if top and top["m"] is not None else 0
     awards = (check_outcomes(checks, reviews).where(F.col("outcome") == PASSED)
               .join(tasks.where(F.col("max_xp").isNotNull()).select("task", "max_xp"), "task")
               .select("check_id", F.col("max_xp").alias("amount")))
-    numbered = global_row_number(awards, [F.col("check_id").asc()], "_n")
-    return numbered.select((F.col("_n") + F.lit(id_offset)).cast("long").alias("id"),
-                           "check_id", F.col("amount").cast("int").alias("amount"))
+    return next_ids(awards, xp, [F.col("check_id").asc()]).select(
+        "id", "check_id", F.col("amount").cast("int").alias("amount"))
 
 
 def gate_xp(xp: DataFrame, checks: DataFrame, reviews: DataFrame, tasks: DataFrame) -> DataFrame:
