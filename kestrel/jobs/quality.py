@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans.quality import audits, rules
+from kestrel.plans.quality import audits, rules, totals
 from kestrel.sources.tables import load_table
 
 ALL_TABLES = ("shoppers", "cards", "receipts", "receipt_lines", "catalog", "shelf_prices",
@@ -38,3 +38,8 @@ def duplicate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_audit(_all(spark, tables_dir))
+
+
+def receipt_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.receipt_total_audit(load_table(spark, tables_dir, "receipts"),
+                                      load_table(spark, tables_dir, "receipt_lines"))

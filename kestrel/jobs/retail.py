@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.materialize import materialize
-from kestrel.plans.retail import base, customers, groups, offers
+from kestrel.plans.retail import base, baskets, customers, groups, increments, offers
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import load_table
 
@@ -111,13 +111,14 @@ def approx_group_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       load_table(spark, tables_dir, "catalog"))
 
 
-def _offer_inputs(spark: SparkSession, tables_dir: str):
+def _offer_inputs(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF):
+    """Shared inputs of the offers; group metrics are those of the day ``as_of``."""
     shoppers, cards, receipts, receipt_lines, catalog, shelf_prices = _tables(
         spark, tables_dir, *RETAIL_ALL)
     usable = materialize(base.usable_receipts(shoppers, cards, receipts), "usable_receipts")
     detail = materialize(groups.history_detail_from(usable, receipt_lines, catalog, shelf_prices),
                          "purchase_detail")
-    metrics = groups.group_metrics(detail, margin_mode="days", amount=1000)
+    metrics = groups.group_metrics(detail, as_of, margin_mode="days", amount=1000)
     return locals()
 
 
@@ -135,7 +136,7 @@ def _check_period(i, **parameters) -> DataFrame:
 
 def _visits(i, **parameters) -> DataFrame:
     parts = customers.customer_metric_parts(
-        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF)))
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(i["as_of"])))
     return offers.offers_visits(
         parts, i["metrics"], groups.purchase_history(i["detail"]), i["catalog"],
         **VISITS | parameters)
@@ -144,19 +145,21 @@ def _visits(i, **parameters) -> DataFrame:
 def _cross_sell(i, **parameters) -> DataFrame:
     # the offer needs only each customer's primary store, not the segments
     profile = customers.primary_store_by_share(
-        i["usable"].where(F.col("txn_date") <= base.as_of_date(base.DEFAULT_AS_OF))
+        i["usable"].where(F.col("txn_date") <= base.as_of_date(i["as_of"]))
     ).withColumnRenamed("store_id", "primary_store")
     lines = base.counted_lines(i["usable"], i["receipt_lines"], i["catalog"], i["shelf_prices"])
     return offers.offers_cross_sell(
         profile, i["metrics"], lines, i["catalog"], i["shelf_prices"], **CROSS_SELL | parameters)
 
 
-def offers_average_check_period(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    return _check_period(_offer_inputs(spark, tables_dir), **parameters)
+def offers_average_check_period(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                                **parameters) -> DataFrame:
+    return _check_period(_offer_inputs(spark, tables_dir, as_of), **parameters)
 
 
-def offers_average_check_last_n(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    i = _offer_inputs(spark, tables_dir)
+def offers_average_check_last_n(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                                **parameters) -> DataFrame:
+    i = _offer_inputs(spark, tables_dir, as_of)
     return offers.offers_average_check_last_n(i["usable"], i["metrics"], i["catalog"],
                                               **dict(n=3, per="card", **CHECK_RULES) | parameters)
 
@@ -166,12 +169,14 @@ def offers_average_check_last_n_by_customer(spark: SparkSession, tables_dir: str
     return offers_average_check_last_n(spark, tables_dir, **dict(per="customer") | parameters)
 
 
-def offers_visits(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    return _visits(_offer_inputs(spark, tables_dir), **parameters)
+def offers_visits(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                  **parameters) -> DataFrame:
+    return _visits(_offer_inputs(spark, tables_dir, as_of), **parameters)
 
 
-def offers_cross_sell(spark: SparkSession, tables_dir: str, **parameters) -> DataFrame:
-    return _cross_sell(_offer_inputs(spark, tables_dir), **parameters)
+def offers_cross_sell(spark: SparkSession, tables_dir: str, as_of=base.DEFAULT_AS_OF,
+                      **parameters) -> DataFrame:
+    return _cross_sell(_offer_inputs(spark, tables_dir, as_of), **parameters)
 
 
 def offer_campaign_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +198,33 @@ def offer_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_check_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.approx_check_segments(
         *_tables(spark, tables_dir, "shoppers", "cards", "receipts"))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(*_tables(spark, tables_dir, "receipt_lines", "catalog"))
+
+
+def purchase_marts_increment(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             since: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
+    """Take the receipts from ``since`` on into marts that hold the earlier ones; returns what changed."""
+    detail, root = _detail(spark, tables_dir, shared=True), out or new_work_dir(spark, "purchase_marts")
+    increments.apply_batch(spark, root, f"before {since}", detail.where(F.col("txn_date") < F.lit(since)))
+    return increments.apply_batch(spark, root, f"from {since}", detail.where(F.col("txn_date") >= F.lit(since)))
+
+
+def campaign_backtest(spark: SparkSession, tables_dir: str, as_of=dt.datetime(2023, 6, 30),
+                      first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2023, 6, 30),
+                      follow_up: tuple[dt.date, dt.date] = (dt.date(2023, 7, 1), dt.date(2023, 12, 31)),
+                      **rules) -> DataFrame:
+    """Average-check offers as they would have been made on ``as_of``, and what their customers did afterwards.
+
+    Later receipts are removed before anything about the offers is computed.
+    """
+    shoppers, cards, receipts, *rest = _tables(spark, tables_dir, *RETAIL_ALL)
+    usable = materialize(base.usable_receipts(shoppers, cards, receipts), "usable_receipts")
+    detail = materialize(groups.history_detail_from(usable, *rest), "purchase_detail")
+    known = F.col("txn_date") <= base.as_of_date(as_of)
+    metrics = groups.group_metrics(detail.where(known), as_of, margin_mode="days", amount=1000)
+    offered = offers.offers_average_check_period(usable.where(known), metrics, rest[1], with_group_id=True,
+                                                 **CHECK_PERIOD | dict(first=first, last=last) | rules)
+    return offers.check_offer_outcomes(offered, usable, groups.purchase_history(detail), *follow_up)

@@ -208,3 +208,22 @@ def long_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_campus_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return att.approx_daily_campus_peers(_t(spark, tables_dir, "attendance"))
+
+
+def campus_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return att.campus_peak(_t(spark, tables_dir, "attendance"))
+
+
+def task_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.task_funnel(*(_t(spark, tables_dir, n) for n in ("tasks", "checks", "reviews")))
+
+
+def ledger_snapshot_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """All versions of the points ledger, one for each month of checks, stored under ``out``.
+
+    ``ledger.ledger_as_of`` reads any version back from the stored table.
+    """
+    path = f"{out or new_work_dir(spark, 'ledger_history')}/history"
+    added = ledger.monthly_points(_t(spark, tables_dir, "checks"), _t(spark, tables_dir, "reviews"))
+    ledger.ledger_history(added).write.parquet(path)
+    return spark.read.parquet(path)

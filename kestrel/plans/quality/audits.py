@@ -38,16 +38,16 @@ RELATIONS = [
 
 
 def _keyed_rows(df: DataFrame, table: str, key: str) -> DataFrame:
-    """(table_name, key_value, row) with the whole row as JSON text."""
+    """(table_name, key_value, row) with a hash of the whole row."""
     return df.select(F.lit(table).alias("table_name"),
                      F.col(key).cast("string").alias("key_value"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+                     F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("row"))
 
 
 def _duplicates(rows: DataFrame) -> DataFrame:
     """Repeated and null keys from (table_name, key_value, row) rows.
 
-    ``differing`` compares the least and greatest row text of the key, so the
+    ``differing`` compares the least and greatest row hash of the key, so the
     check is two partial aggregates rather than a collection of the rows.
     """
     grouped = rows.groupBy("table_name", "key_value").agg(
@@ -102,8 +102,10 @@ def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for pt, pc in sorted({(pt, pc) for _, _, pt, pc in RELATIONS})]).distinct()
     counts = (reduce(DataFrame.unionByName, children)
               .where(F.col("_v").isNotNull())
+              # a value that very many rows share moves once
+              .groupBy("child", "parent", "_v").agg(F.count(F.lit(1)).alias("_n"))
               .join(parents, ["parent", "_v"], "left_anti")
-              .groupBy("child", "parent").agg(F.count(F.lit(1)).alias("_n")))
+              .groupBy("child", "parent").agg(F.sum("_n").alias("_n")))
     relations = spark.createDataFrame([(f"{ct}.{cc}", f"{pt}.{pc}") for ct, cc, pt, pc in RELATIONS],
                                       "child string, parent string")
     return relations.join(counts, ["child", "parent"], "left").select(

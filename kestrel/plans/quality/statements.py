@@ -178,3 +178,23 @@ _SCHOOL_KEYS = {"peers": "peer", "tasks": "task", "checks": "check_id", "reviews
 SCHOOL_INGEST_SQL = "\nUNION ALL\n".join(
     _ingest_counts(t, _SCHOOL_KEYS[t], bad, f"({src})")
     for t, (src, bad) in _SCHOOL_FLAGGED.items())
+
+RECEIPT_TOTAL_AUDIT_SQL = f"""
+WITH lines AS (
+    SELECT *, CASE WHEN {_AMOUNT.format(c="paid")} THEN CAST(paid AS DECIMAL(38, 10)) END AS amount FROM receipt_lines
+),
+totals AS (
+    SELECT DISTINCT txn_id, CAST(total AS DECIMAL(38, 10)) AS total FROM receipts WHERE {_AMOUNT.format(c="total")}
+),
+every AS (SELECT txn_id, count(*) AS n, count(amount) AS readable, sum(amount) AS paid FROM lines GROUP BY txn_id),
+once AS (SELECT txn_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM lines) GROUP BY txn_id),
+judged AS (
+    SELECT t.txn_id, t.total, coalesce(e.n, 0) AS lines, e.paid AS lines_paid,
+           CASE WHEN e.n IS NULL THEN 'no_lines' WHEN e.readable < e.n THEN 'unreadable_line'
+                WHEN e.paid <> t.total AND o.paid = t.total THEN 'repeated_lines'
+                WHEN e.paid <> t.total THEN 'amount' END AS reason
+    FROM totals t LEFT JOIN every e USING (txn_id) LEFT JOIN once o USING (txn_id)
+)
+SELECT txn_id, reason, lines, round(total, 6) AS total, round(lines_paid, 6) AS lines_paid
+FROM judged WHERE reason IS NOT NULL
+"""

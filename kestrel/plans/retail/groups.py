@@ -65,18 +65,34 @@ def _min_discount(min_ratio_col: str = "min_ratio"):
                       F.lit(0)).cast(AMOUNT_TYPE).alias("min_discount")
 
 
-def purchase_periods(detail: DataFrame) -> DataFrame:
-    """First and last date, purchases, frequency (days per purchase) and least discount."""
-    agg = detail.groupBy(*KEY).agg(
+def period_totals(detail: DataFrame) -> DataFrame:
+    """What purchase periods are computed from; totals of separate receipts can be merged."""
+    return detail.groupBy(*KEY).agg(
         F.min("txn_date").alias("first_date"),
         F.max("txn_date").alias("last_date"),
         F.count(F.lit(1)).alias("purchases"),
-        _min_discount())
-    return agg.select(
-        *KEY, "first_date", "last_date", "purchases",
+        F.min("min_ratio").alias("min_ratio"))
+
+
+def merged_totals(totals: DataFrame, *flags: str) -> DataFrame:
+    """One row of totals per customer and group from several; a flag holds if it does in any of them."""
+    return totals.groupBy(*KEY).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.sum("purchases").alias("purchases"), F.min("min_ratio").alias("min_ratio"),
+        *(F.bool_or(flag).alias(flag) for flag in flags))
+
+
+def periods_from_totals(totals: DataFrame, *more: str) -> DataFrame:
+    return totals.select(
+        *KEY, *more, "first_date", "last_date", "purchases",
         ((F.datediff("last_date", "first_date") + 1) / F.col("purchases"))
         .cast("double").alias("frequency"),
-        "min_discount")
+        F.coalesce(F.round("min_ratio", 6), F.lit(0)).cast(AMOUNT_TYPE).alias("min_discount"))
+
+
+def purchase_periods(detail: DataFrame) -> DataFrame:
+    """First and last date, purchases, frequency (days per purchase) and least discount."""
+    return periods_from_totals(period_totals(detail))
 
 
 def group_affinity(detail: DataFrame, periods: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def _target_check(mean_total: Column, factor: float) -> Column:
 
 def _best_group_for_check(metrics: DataFrame, catalog: DataFrame, max_churn: float,
                           max_discount_share: float, margin_pct: float) -> DataFrame:
-    """(customer_id, group_name, depth): the qualifying group with the highest affinity.
+    """(customer_id, group_id, group_name, depth): the qualifying group with the highest affinity.
 
     A group qualifies if churn < max_churn, discount share < max_discount_share
     and margin * margin_pct / 100 > depth / 100, i.e. margin * margin_pct > depth.
@@ -56,13 +56,13 @@ def _best_group_for_check(metrics: DataFrame, catalog: DataFrame, max_churn: flo
                       .where(F.col("_rn") == 1)
                       .select("customer_id", "group_id", "depth"))
     return best.join(group_names(catalog), "group_id").select(
-        "customer_id", "group_name", "depth")
+        "customer_id", "group_id", "group_name", "depth")
 
 
 def offers_average_check_period(receipts: DataFrame, metrics: DataFrame, catalog: DataFrame,
                                 first: dt.date, last: dt.date, factor: float = 1.2,
                                 max_churn: float = 25, max_discount_share: float = 0.16,
-                                margin_pct: float = 0.6) -> DataFrame:
+                                margin_pct: float = 0.6, with_group_id: bool = False) -> DataFrame:
     """Average-check offer with the target from receipts dated in [first, last].
 
     ``receipts`` are the usable receipts; ``metrics`` the group metrics.
@@ -72,7 +72,7 @@ def offers_average_check_period(receipts: DataFrame, metrics: DataFrame, catalog
               .agg(_target_check(F.avg("total"), factor).alias("required_check")))
     best = _best_group_for_check(metrics, catalog, max_churn, max_discount_share, margin_pct)
     return target.join(best, "customer_id").select(
-        "customer_id", "required_check", "group_name", "depth")
+        "customer_id", "required_check", "group_name", "depth", *(["group_id"] if with_group_id else []))
 
 
 def offers_average_check_last_n(receipts: DataFrame, metrics: DataFrame, catalog: DataFrame,
@@ -210,3 +210,23 @@ def offer_campaign(check: DataFrame, visits: DataFrame, cross_sell: DataFrame) -
                           F.lit(None).cast("string").alias("target"), "depth")
     cols = ["kind", "customer_id", "item", "sku_id", "target", "depth"]
     return a.select(cols).unionByName(b.select(cols)).unionByName(c.select(cols))
+
+
+def check_offer_outcomes(offered: DataFrame, receipts: DataFrame, history: DataFrame, first: dt.date,
+                         last: dt.date) -> DataFrame:
+    """What customers with an average-check offer did in [first, last].
+
+    ``offered`` needs group_id, ``receipts`` are the usable receipts and
+    ``history`` the purchase history.  The target is compared with the exact
+    mean of the receipts' totals; without receipts it is not reached.
+    """
+    inside = F.col("txn_date").between(F.lit(first), F.lit(last))
+    visits = receipts.where(inside).groupBy("customer_id").agg(
+        F.count("*").alias("visits_after"), F.sum("total").alias("_spent"))
+    bought = history.where(inside).select("customer_id", "group_id", F.lit(True).alias("bought_group")).distinct()
+    n = F.coalesce("visits_after", F.lit(0))
+    return (offered.join(visits, "customer_id", "left").join(bought, ["customer_id", "group_id"], "left").select(
+        "customer_id", "group_id", "required_check", "depth", n.alias("visits_after"),
+        (F.col("_spent") / n).cast("double").alias("avg_after"),
+        F.coalesce(F.col("_spent") >= F.col("required_check") * n, F.lit(False)).alias("reached"),
+        F.coalesce("bought_group", F.lit(False)).alias("bought_group")))

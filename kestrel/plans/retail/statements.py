@@ -418,3 +418,53 @@ SELECT customer_id, count(*) AS receipts, CAST(sum(total) AS DECIMAL(18, 6)) AS
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM usable GROUP BY customer_id
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT txn_id, sku_id FROM receipt_lines WHERE sku_id IN (SELECT sku_id FROM catalog)),
+skus AS (SELECT sku_id, count(*) AS n FROM baskets GROUP BY sku_id)
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS baskets,
+       count(*) * CAST((SELECT count(DISTINCT txn_id) FROM baskets) AS DOUBLE) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.txn_id = b.txn_id AND a.sku_id < b.sku_id
+JOIN skus x ON x.sku_id = a.sku_id JOIN skus y ON y.sku_id = b.sku_id
+GROUP BY a.sku_id, b.sku_id
+"""
+
+PURCHASE_MARTS_INCREMENT_SQL = BASE_CTES + """
+SELECT customer_id, group_id,
+       CASE WHEN first_date < DATE '2023-12-01' THEN 'updated' ELSE 'inserted' END AS change,
+       first_date, last_date, purchases, frequency, min_discount
+FROM periods WHERE last_date >= DATE '2023-12-01'
+"""
+
+# The offers see a history that ends on their day; what follows comes from the whole one.
+_KNOWN_CTES = BASE_CTES.replace(AS_OF_DATE, "DATE '2023-06-30'").replace(
+    "WHERE r.ts IS NOT NULL AND r.total IS NOT NULL",
+    "WHERE r.ts IS NOT NULL AND r.total IS NOT NULL AND CAST(r.ts AS DATE) <= DATE '2023-06-30'")
+
+CAMPAIGN_BACKTEST_SQL = f"""
+WITH offered AS (
+    {_KNOWN_CTES} {_BEST_FOR_CHECK}
+    , target AS (
+        SELECT customer_id, {_TARGET_CENTS} AS cents
+        FROM usable WHERE txn_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
+        GROUP BY customer_id
+    )
+    SELECT t.customer_id, b.group_id, CAST(t.cents / 100.0 AS DECIMAL(18, 2)) AS required_check, b.depth
+    FROM target t JOIN best b USING (customer_id)
+),
+visits AS (
+    {BASE_CTES}
+    SELECT customer_id, count(*) AS n, sum(total) AS spent
+    FROM usable WHERE txn_date BETWEEN DATE '2023-07-01' AND DATE '2023-12-31' GROUP BY customer_id
+),
+bought AS (
+    {BASE_CTES}
+    SELECT DISTINCT customer_id, group_id
+    FROM history WHERE txn_date BETWEEN DATE '2023-07-01' AND DATE '2023-12-31'
+)
+SELECT o.customer_id, o.group_id, o.required_check, o.depth, coalesce(v.n, 0) AS visits_after,
+       CAST(v.spent AS DOUBLE) / v.n AS avg_after, coalesce(v.spent >= o.required_check * v.n, false) AS reached,
+       b.customer_id IS NOT NULL AS bought_group
+FROM offered o LEFT JOIN visits v USING (customer_id)
+LEFT JOIN bought b ON b.customer_id = o.customer_id AND b.group_id = o.group_id
+"""

@@ -133,3 +133,21 @@ def approx_daily_campus_peers(attendance: DataFrame) -> DataFrame:
     """
     entries = gate_events(attendance).where(F.col("state") == ENTRY)
     return approx_distinct_counts(entries, ["day"], {"peers": "peer"})
+
+
+def campus_peak(attendance: DataFrame) -> DataFrame:
+    """(day, peak, at_s): the most peers on campus at once, and the first second of the day with as many.
+
+    A peer is there from the second of an entry up to that of the exit that
+    follows it; entries without one don't count.  Entries and exits are summed
+    per second before they are put in order, so a day has at most 86,400 rows.
+    """
+    visits = ordered_events(attendance).where(
+        (F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("next_time_s") > F.col("time_s")))
+    moves = visits.select("day", F.explode(F.array(
+        F.struct(F.col("time_s").alias("at_s"), F.lit(1).alias("n")),
+        F.struct(F.col("next_time_s").alias("at_s"), F.lit(-1).alias("n")))).alias("m"))
+    per_second = moves.groupBy("day", "m.at_s").agg(F.sum("m.n").alias("n"))
+    there = per_second.select("day", "at_s", F.sum("n").over(Window.partitionBy("day").orderBy("at_s")).alias("there"))
+    return there.groupBy("day").agg(F.max(F.struct("there", (-F.col("at_s")).alias("before"))).alias("top")).select(
+        "day", F.col("top.there").cast("long").alias("peak"), (-F.col("top.before")).cast("int").alias("at_s"))

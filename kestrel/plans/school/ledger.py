@@ -155,3 +155,46 @@ def friend_counts(peers: DataFrame) -> DataFrame:
 def most_friends(peers: DataFrame, n: int = 10) -> DataFrame:
     """The n peers with the most distinct friends, ties to the smallest login."""
     return friend_counts(peers).orderBy(F.col("friends").desc(), F.col("peer").asc()).limit(n)
+
+
+def monthly_points(checks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(reviewer, reviewee, batch, added): points of started human reviews per month of the check."""
+    return (_peer_reviews(checks, reviews.where(F.col("state") == "Start"))
+            .select("id", "reviewer", "reviewee", F.trunc("check_date", "month").alias("batch")).distinct()
+            .groupBy("reviewer", "reviewee", "batch").agg(F.count("*").alias("added")))
+
+
+def ledger_history(added: DataFrame) -> DataFrame:
+    """Every version of the points ledger, from the points that each batch adds to a pair.
+
+    A row holds the pair's ``points`` from ``batch`` on until ``valid_until``, the
+    next batch that adds to the pair (null: still valid).  A pair has at most one
+    row per batch, so the windows stay small for the busiest reviewers too.
+    """
+    w = Window.partitionBy("reviewer", "reviewee").orderBy("batch")
+    return added.select("reviewer", "reviewee", "batch", "added", F.sum("added").over(w).alias("points"),
+                        F.lead("batch").over(w).alias("valid_until"))
+
+
+def ledger_as_of(history: DataFrame, batch: dt.date) -> DataFrame:
+    """(reviewer, reviewee, points): the ledger as it was published after ``batch``."""
+    day = F.lit(batch)
+    return history.where((F.col("batch") <= day) & (F.col("valid_until").isNull() | (F.col("valid_until") > day))) \
+                  .select("reviewer", "reviewee", "points")
+
+
+def add_ledger_batch(history: DataFrame, added: DataFrame, batch: dt.date) -> DataFrame:
+    """``history`` with one later batch of (reviewer, reviewee, added).
+
+    A batch that is not later than all others changes nothing, so one that is
+    applied again is harmless.
+    """
+    if history.where(F.col("batch") >= F.lit(batch)).limit(1).count():
+        return history
+    pair = ["reviewer", "reviewee"]
+    closed = history.join(added.select(*pair, F.lit(batch).alias("_next")), pair, "left") \
+                    .withColumn("valid_until", F.coalesce("valid_until", "_next")).select(history.columns)
+    new = added.join(history.where("valid_until is null").select(*pair, "points"), pair, "left").select(
+        *pair, F.lit(batch).alias("batch"), "added", (F.coalesce("points", F.lit(0)) + F.col("added")).alias("points"),
+        F.lit(None).cast("date").alias("valid_until"))
+    return closed.unionByName(new)

@@ -274,3 +274,23 @@ def peer_progress(peers: DataFrame, checks: DataFrame, reviews: DataFrame,
                     "last_check"))
 
 
+def task_funnel(tasks: DataFrame, checks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per task, how many peers try and pass it, and how many attempts and days passing takes.
+
+    A peer's attempts at a task are ordered by date, then check_id; the ordered
+    window holds one peer's attempts at one task.
+    """
+    w = Window.partitionBy("task", "peer").orderBy("check_date", "check_id")
+    attempts = check_outcomes(checks, reviews).withColumn("nth", F.row_number().over(w))
+    passed = F.col("outcome") == PASSED
+    peers = attempts.groupBy("task", "peer").agg(
+        F.count("*").alias("attempts"), F.min("check_date").alias("first"),
+        F.min(F.when(passed, F.struct("nth", "check_date"))).alias("pass"))
+    per_task = peers.groupBy("task").agg(
+        F.sum("attempts").alias("attempts"), F.count("*").alias("tried"), F.count("pass").alias("passed"),
+        F.count_if(F.col("pass.nth") == 1).alias("at_first"), F.avg("pass.nth").alias("mean_tries"),
+        F.avg(F.datediff("pass.check_date", "first")).alias("mean_days"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return tasks.select("task").join(per_task, "task", "left").select(
+        "task", count("attempts"), count("tried"), count("passed"),
+        pct_half_up(F.col("at_first"), F.col("tried")).alias("first_try_pct"), "mean_tries", "mean_days")

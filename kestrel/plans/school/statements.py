@@ -394,3 +394,52 @@ FROM peer_reviews WHERE state = 'Start' GROUP BY reviewer, reviewee
 XP_GATE_STREAM_SQL = GATE_XP_SQL
 CHECK_OUTCOME_STREAM_SQL = CHECK_OUTCOMES_SQL
 ON_SITE_STREAM_SQL = DAILY_ON_SITE_SQL
+
+CAMPUS_PEAK_SQL = OUTCOME_CTES + """
+, stays AS (
+    SELECT day, peer, time_s AS arrival, next_time_s AS leaving FROM gate_ordered
+    WHERE state = 1 AND next_state = 2 AND next_time_s > time_s
+),
+present AS (
+    SELECT a.day, a.arrival AS at_s, count(*) AS n
+    FROM (SELECT DISTINCT day, arrival FROM stays) a
+    JOIN stays s ON s.day = a.day AND s.arrival <= a.arrival AND s.leaving > a.arrival
+    GROUP BY a.day, a.arrival
+)
+SELECT day, max(n) AS peak, CAST(arg_min(at_s, (-n, at_s)) AS INTEGER) AS at_s FROM present GROUP BY day
+"""
+
+TASK_FUNNEL_SQL = OUTCOME_CTES + """
+, firsts AS (
+    SELECT task, peer, arg_min(check_id, (check_date, check_id)) AS first_id, min(check_date) AS first_date,
+           min((check_date, check_id)) FILTER (WHERE outcome = 'passed') AS pass
+    FROM outcomes GROUP BY task, peer
+),
+tries AS (
+    SELECT f.task, f.peer, count(*) AS tries FROM firsts f
+    JOIN outcomes o ON o.task = f.task AND o.peer = f.peer AND (o.check_date, o.check_id) <= f.pass
+    GROUP BY f.task, f.peer
+)
+SELECT t.task, (SELECT count(*) FROM checks c WHERE c.task = t.task) AS attempts,
+       count(f.peer) AS tried, count(f.pass) AS passed,
+       CASE WHEN count(f.peer) > 0 THEN
+           ((200 * 100 * count(*) FILTER (WHERE f.pass IS NOT NULL AND n.tries = 1) + count(f.peer)) // (2 * count(f.peer))) / 100.0
+       END AS first_try_pct,
+       avg(n.tries) AS mean_tries, avg(date_diff('day', f.first_date, f.pass[1])) AS mean_days
+FROM tasks t LEFT JOIN firsts f ON f.task = t.task LEFT JOIN tries n ON n.task = f.task AND n.peer = f.peer
+GROUP BY t.task
+"""
+
+LEDGER_SNAPSHOT_HISTORY_SQL = OUTCOME_CTES + """
+, starts AS (
+    SELECT DISTINCT id, reviewer, reviewee, date_trunc('month', check_date) AS batch
+    FROM peer_reviews WHERE state = 'Start'
+),
+batches AS (SELECT DISTINCT reviewer, reviewee, batch FROM starts)
+SELECT b.reviewer, b.reviewee, b.batch,
+       count(*) FILTER (WHERE s.batch = b.batch) AS added,
+       count(*) FILTER (WHERE s.batch <= b.batch) AS points,
+       min(s.batch) FILTER (WHERE s.batch > b.batch) AS valid_until
+FROM batches b JOIN starts s USING (reviewer, reviewee)
+GROUP BY b.reviewer, b.reviewee, b.batch
+"""
