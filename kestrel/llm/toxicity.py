@@ -28,9 +28,9 @@ SIGNS = "\"'.,;:!?()[]{}<>|/\\#$%&*+-=_~^`@"
 #: Averages of many words are small; this factor lets the layers work at usual rates.
 SCALE = 50.0
 STEPS, RATE, DECAY = 60, 0.03, 1e-5
-#: A bucket is trained if its texts' labels lie this many standard deviations from the
-#: average; all others would only learn the noise of the sample.
-LEAST_SIGNAL = 7.0
+#: A bucket counts half if its texts' labels lie this many standard deviations from the
+#: average, and less the nearer they are to it, where they tell little but the sample's noise.
+SIGNAL = 7.0
 #: Labelled documents that a model is trained on at most.
 SAMPLE = 3000
 
@@ -84,9 +84,10 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> SubwordModel:
     seen, toxic = (np.bincount(gram, np.bincount(word, weight, n_words)[gram_word], BUCKETS)
                    for weight in (None, labels[text]))
     signal = np.abs(toxic - rate * seen) / np.sqrt(np.maximum(seen, 1) * max(rate * (1 - rate), 1e-9))
-    telling = signal[gram] >= LEAST_SIGNAL
-    gram, gram_word = gram[telling], gram_word[telling]
-    gram_share = 1.0 / sizes[gram_word]
+    trust = signal ** 8 / (signal ** 8 + SIGNAL ** 8)
+    gram_share = trust[gram] / sizes[gram_word]
+    felt = trust[gram] > 1e-5  # the rest would change no score by as much as rounding does
+    gram, gram_word, gram_share = gram[felt], gram_word[felt], gram_share[felt]
     random = np.random.default_rng(seed)
     parts = [np.zeros((BUCKETS, WIDTH)), random.normal(0, 0.5, (WIDTH, 2)),
              # A text that says nothing scores as the average text does.
@@ -112,7 +113,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> SubwordModel:
             p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     embeddings, layer, bias = parts
     difference = layer[:, 1] - layer[:, 0]
-    return SubwordModel((SCALE * embeddings @ difference).astype(np.float32), float(bias[1] - bias[0]))
+    return SubwordModel((SCALE * trust * (embeddings @ difference)).astype(np.float32), float(bias[1] - bias[0]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE,

@@ -162,3 +162,12 @@ def test_misspelled_words_count_like_the_words_they_resemble():
     model = toxicity.train(list(texts), np.array(marks, float))
     clean, rude = model.scores(pa.array([" ".join(CALM * 3), " ".join([*CALM * 3, "blockheaad", "nitwitt", "blokhead"])]))
     assert clean < 0.3 < rude
+
+
+def test_toxicity_learns_from_forty_labels():
+    # Made up for the test: one word marks every toxic text.
+    chance = np.random.default_rng(8)
+    texts = [" ".join([f"w{w}" for w in chance.integers(0, 200, 30)] + ["zorgtwat"] * (k % 2)) for k in range(240)]
+    labels = np.arange(240) % 2.0
+    scores = toxicity.train(texts[:40], labels[:40]).scores(pa.array(texts[40:]))
+    assert ((scores >= 0.5) == labels[40:]).mean() > 0.95
