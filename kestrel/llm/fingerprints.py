@@ -31,7 +31,7 @@ BAND = (0.0003, 0.1)
 #: Random subsets of each size; a power of two.
 SUBSETS = 64
 #: Bytes of text whose words are looked up at once, and counts that a task holds.
-TEXT_BYTES, HELD_COUNTS = 8_000_000, 2_000_000
+TEXT_BYTES, HELD_COUNTS = 2_000_000, 1_000_000
 #: A fingerprint's bytes: a hash of all terms, the size of the subsets, their hashes.
 WHOLE, HASHES = 8, 9
 LENGTH = HASHES + 2 * SUBSETS
