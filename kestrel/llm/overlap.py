@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -188,17 +188,15 @@ def _index(sets: DataFrame, need: Column) -> DataFrame:
     single = sets.select("set_id", "n", F.explode("shared").alias("shingle"))
     # Shingles shared only with sets that were dropped stand nowhere else any more.
     count = single.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ordered = (single.join(count, F.col("shingle") == F.col("s"))
-                     .groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("own")))
     # The shingles of no other set come first; a link needs one of the first n - need + 1.
-    alone = F.col("n") - F.size("own")
+    whole = Window.partitionBy("set_id")
+    alone = F.col("n") - F.count("*").over(whole)
     entries = materialize(
-        ordered.withColumn("taken", F.col("n") - need + 1 - alone).where("taken > 0")
-               .select("set_id", "n", alone.alias("alone"),
-                       F.aggregate("own", F.lit(0.0), lambda s, x: s + x["texts"]).alias("weight"),
-                       F.posexplode(F.slice("own", 1, F.col("taken"))).alias("k", "entry"))
-               .select("set_id", "n", "entry.shingle", (F.col("alone") + F.col("k")).alias("place"),
-                       (F.col("weight") / F.col("n")).alias("weight")), "index_entries")
+        single.join(count, F.col("shingle") == F.col("s"))
+              .withColumn("place", alone + F.row_number().over(whole.orderBy("texts", "shingle")) - 1)
+              .withColumn("weight", F.sum("texts").over(whole) / F.col("n"))
+              .where(F.col("place") <= F.col("n") - need)
+              .select("set_id", "n", "shingle", F.col("place").cast("int").alias("place"), "weight"), "index_entries")
     members = [F.bit_xor(F.xxhash64(F.lit(k), "set_id")) for k in (1, 2)]
     lists = (entries.groupBy(F.col("shingle").alias("s")).agg(F.xxhash64(*members).alias("list"), F.count(F.lit(1)).alias("sets"))
                     .where("sets > 1").drop("sets"))
