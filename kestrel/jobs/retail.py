@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.materialize import materialize
-from kestrel.plans.retail import base, baskets, customers, groups, increments, offers
+from kestrel.plans.retail import base, baskets, customers, forecast, groups, households, increments, offers
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import load_table
 
@@ -228,3 +228,13 @@ def campaign_backtest(spark: SparkSession, tables_dir: str, as_of=dt.datetime(20
     offered = offers.offers_average_check_period(usable.where(known), metrics, rest[1], with_group_id=True,
                                                  **CHECK_PERIOD | dict(first=first, last=last) | rules)
     return offers.check_offer_outcomes(offered, usable, groups.purchase_history(detail), *follow_up)
+
+
+def contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return households.contact_groups(load_table(spark, tables_dir, "shoppers"))
+
+
+def customer_return_forecast(spark: SparkSession, tables_dir: str, as_of=dt.datetime(2023, 9, 30),
+                             horizon: int = 90) -> DataFrame:
+    return forecast.return_forecast(
+        base.usable_receipts(*_tables(spark, tables_dir, "shoppers", "cards", "receipts")), as_of, horizon)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans.school import attendance as att
-from kestrel.plans.school import ledger, outcomes, reports
+from kestrel.plans.school import archive, ledger, outcomes, reports, reviewers
 from kestrel.plans.school import xp as xpmod
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import load_table
@@ -227,3 +227,17 @@ def ledger_snapshot_history(spark: SparkSession, tables_dir: str, out: str | Non
     added = ledger.monthly_points(_t(spark, tables_dir, "checks"), _t(spark, tables_dir, "reviews"))
     ledger.ledger_history(added).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def overturned_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewers.overturned_reviews(_t(spark, tables_dir, "checks"), _t(spark, tables_dir, "reviews"))
+
+
+def school_archive_load(spark: SparkSession, tables_dir: str, out: str | None = None,
+                        first_day: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Take the checks before ``first_day`` into tables that hold the later ones; returns their ids, old and new.
+
+    The enlarged tables are published together under ``out``.
+    """
+    stored, old = archive.split_by_date({name: _t(spark, tables_dir, name) for name in archive.KEYS}, first_day)
+    return archive.load_archive(spark, out or new_work_dir(spark, "school_archive"), stored, old)[1]

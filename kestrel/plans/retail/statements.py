@@ -468,3 +468,19 @@ SELECT o.customer_id, o.group_id, o.required_check, o.depth, coalesce(v.n, 0) AS
 FROM offered o LEFT JOIN visits v USING (customer_id)
 LEFT JOIN bought b ON b.customer_id = o.customer_id AND b.group_id = o.group_id
 """
+
+CONTACT_GROUPS_SQL = """
+WITH RECURSIVE contacts AS (
+    SELECT customer_id, lower(email) AS contact FROM shoppers WHERE email LIKE '%@%'
+    UNION
+    SELECT customer_id, right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM shoppers
+    WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM contacts a JOIN contacts b USING (contact)),
+reached AS (
+    SELECT DISTINCT customer_id AS a, customer_id AS b FROM shoppers WHERE customer_id IS NOT NULL
+    UNION
+    SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+)
+SELECT a AS customer_id, min(b) AS group_id, count(*) AS customers FROM reached GROUP BY a
+"""

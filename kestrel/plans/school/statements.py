@@ -443,3 +443,35 @@ SELECT b.reviewer, b.reviewee, b.batch,
 FROM batches b JOIN starts s USING (reviewer, reviewee)
 GROUP BY b.reviewer, b.reviewee, b.batch
 """
+
+OVERTURNED_REVIEWS_SQL = """
+WITH approved AS (
+    SELECT DISTINCT check_id, reviewer FROM reviews WHERE stage = 'peer' AND state = 'Success' AND reviewer IS NOT NULL
+),
+tested AS (
+    SELECT c.check_id, c.task,
+           EXISTS (FROM reviews r WHERE r.check_id = c.check_id AND r.stage = 'auto' AND r.state = 'Failure') AS overturned
+    FROM (SELECT DISTINCT check_id, task FROM checks) c
+    WHERE c.check_id IN (SELECT check_id FROM approved)
+      AND EXISTS (FROM reviews r WHERE r.check_id = c.check_id AND r.stage = 'auto' AND r.state IN ('Success', 'Failure'))
+),
+shared AS (SELECT *, avg(overturned::INT) OVER (PARTITION BY task) AS share FROM tested)
+SELECT reviewer, count(*) AS tested, count(*) FILTER (WHERE overturned) AS overturned, sum(share) AS expected
+FROM approved JOIN shared USING (check_id) GROUP BY reviewer
+"""
+
+SCHOOL_ARCHIVE_LOAD_SQL = """
+WITH dated AS (
+    SELECT 'checks' AS table_name, check_id AS id, check_id, check_date FROM checks
+    UNION SELECT 'reviews', r.id, r.check_id, c.check_date FROM reviews r JOIN checks c USING (check_id)
+    UNION SELECT 'xp', x.id, x.check_id, c.check_date FROM xp x JOIN checks c USING (check_id)
+),
+numbered AS (
+    SELECT a.table_name, a.id AS old_id, a.check_id AS old_check,
+           row_number() OVER (PARTITION BY a.table_name ORDER BY a.id)
+           + coalesce((SELECT max(s.id) FROM dated s WHERE s.table_name = a.table_name AND s.check_date >= DATE '2023-01-01'), 0) AS new_id
+    FROM dated a WHERE a.check_date < DATE '2023-01-01'
+)
+SELECT n.table_name, n.old_id, n.new_id, c.new_id AS check_id
+FROM numbered n JOIN numbered c ON c.table_name = 'checks' AND c.old_id = n.old_check
+"""

@@ -7,7 +7,7 @@ import os
 
 from kestrel.jobs import retail
 from kestrel.plans.quality.totals import receipt_total_audit
-from kestrel.plans.retail import baskets, groups, increments
+from kestrel.plans.retail import baskets, groups, households, increments
 from kestrel.sources.tables import RETAIL_TABLES, load_tables
 from tests.conftest import data_root
 
@@ -70,3 +70,28 @@ def test_receipt_totals_are_compared_exactly(spark):
             for r in found.collect()} == {
         "none": ("no_lines", 0, None), "text": ("unreadable_line", 2, 1.0), "twice": ("repeated_lines", 2, 5.0),
         "more": ("amount", 2, 1.5), "close": ("amount", 1, 0.0)}
+
+
+def test_customers_are_grouped_through_shared_contacts(spark):
+    # Names of contacts are made up for the test.
+    shoppers = [("1", "A@x.ru", "+70000000001"), ("2", "a@X.ru", None), ("3", None, "8 (000) 000-00-01"), ("3", "b@x.ru", "12"),
+                ("10", "b@x.ru", None), ("4", "nobody", "12"), ("5", "nobody", "12"), ("6", None, None), ("6", None, None),
+                (None, "c@x.ru", None), ("7", "c@x.ru", None)] + [(f"9{k:03d}", "office@x.ru", None) for k in range(500)]
+    found = households.contact_groups(spark.createDataFrame(shoppers, "customer_id string, email string, phone string"))
+    assert {tuple(r) for r in found.collect()} == (
+        {(c, "1", 4) for c in ("1", "2", "3", "10")} | {(c, c, 1) for c in "4567"} | {(f"9{k:03d}", "9000", 500) for k in range(500)})
+
+
+def test_return_forecast_beats_the_average_and_sees_no_later_receipt(spark, medium_dir, tmp_path):
+    found = {r["customer_id"]: r for r in retail.customer_return_forecast(spark, medium_dir).collect()}
+    share = sum(r["came_back"] for r in found.values()) / len(found)
+    error = sum((r["score"] - r["came_back"]) ** 2 for r in found.values()) / len(found)
+    assert len(found) > 1000 and error <= 0.8 * share * (1 - share)
+    assert found.keys() == {r[0] for r in retail.customer_metrics(spark, medium_dir, dt.datetime(2023, 9, 30)).select("customer_id").collect()}
+    for name, table in load_tables(spark, medium_dir, ("shoppers", "cards", "receipts")).items():
+        if name == "receipts":
+            table = table.where("coalesce(try_to_timestamp(ts, 'dd.MM.yyyy HH:mm:ss'), '2000-01-01') < '2023-10-01'")
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    earlier = retail.customer_return_forecast(spark, str(tmp_path)).collect()
+    assert {r["customer_id"]: r["score"] for r in earlier} == {c: r["score"] for c, r in found.items()}
+    assert not any(r["came_back"] for r in earlier)

@@ -8,10 +8,13 @@ import os
 from pyspark.sql import functions as F
 
 from kestrel.jobs import school, streams
+from kestrel.operators import versions
 from kestrel.operators.ranking import append_with_ids
 from kestrel.plans.school import ledger
 from kestrel.plans.school.attendance import campus_peak
+from kestrel.plans.school.outcomes import check_outcomes
 from kestrel.plans.school.reports import task_funnel
+from kestrel.plans.school.reviewers import overturned_reviews
 from kestrel.sources.tables import load_tables
 from tests.conftest import data_root
 
@@ -58,3 +61,27 @@ def test_appended_rows_get_the_next_ids_and_defaults(spark):
     assert rows(append_with_ids(stored, new, [F.col("name").asc()], defaults={"points": 5})) == [
         (7, "a", 1), (8, "b", 5), (9, "c", 5)]
     assert rows(append_with_ids(stored.limit(0), new, [F.col("name").desc()])) == [(1, "c", None), (2, "b", None)]
+
+
+def test_archived_checks_keep_their_outcomes(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    loaded = school.school_archive_load(spark, source, str(tmp_path))
+    given = load_tables(spark, source, ("checks", "reviews"))
+    version = versions.current_version(spark, str(tmp_path))
+    whole = {name: spark.read.parquet(f"{version}/{name}") for name in ("checks", "reviews", "xp")}
+    count = lambda tables: rows(check_outcomes(tables["checks"], tables["reviews"]).groupBy("outcome").count())
+    assert count(whole) == count(given)
+    assert whole["checks"].select("check_id").distinct().count() == whole["checks"].count() == given["checks"].count()
+    assert loaded.join(whole["checks"], "check_id", "left_anti").count() == 0 < loaded.count()
+
+
+def test_overturned_reviews_against_the_tasks_reviewed(spark):
+    day = dt.date(2023, 1, 1)
+    checks = [(1, "a", "T", day), (2, "b", "T", day), (3, "c", None, day), (4, "d", "T", day)]
+    events = [(1, "peer", "x", "Success"), (1, "auto", None, "Failure"), (1, "auto", None, "Success"),
+              (2, "peer", "y", "Success"), (2, "peer", "x", "Success"), (2, "auto", None, "Success"),
+              (3, "peer", "x", "Success"), (3, "auto", None, "Failure"),
+              (4, "peer", "z", "Success"), (4, "auto", None, "Start"), (9, "peer", "z", "Success"), (9, "auto", None, "Failure")]
+    found = overturned_reviews(spark.createDataFrame(checks, "check_id long, peer string, task string, check_date date"),
+                               spark.createDataFrame(events * 2, "check_id long, stage string, reviewer string, state string"))
+    assert rows(found) == [("x", 3, 2, 2.0), ("y", 1, 0, 0.5)]
