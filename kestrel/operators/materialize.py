@@ -26,6 +26,17 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(f"{folder}/data")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished work.
+
+    Spark deletes them once the driver's garbage collector has found that no plan
+    refers to them, which in a driver with little to do is late.  A job with
+    several large shuffles calls this after writing an intermediate result, so
+    that only one of them takes up disk at a time.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def drop_intermediates(spark: SparkSession) -> int:
     """Delete all intermediate results that this process wrote; returns their number.
 
