@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.shingles import mixed, shingle_sets
 from kestrel.operators.components import connected_components
-from kestrel.operators.materialize import materialize
+from kestrel.operators.materialize import materialize, release_shuffles
 from kestrel.session import shuffle_partitions
 
 #: Shingles of one range of hashes, which one task compares.
@@ -268,7 +268,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     n_ranges = max(shuffle_partitions(docs.sparkSession), total // RANGE_SHINGLES + 1)
     need = F.ceil(F.col("n") * percent / 100).cast("int")
     sets = materialize(_shared_shingles(docs, n_ranges, percent), "shared_shingles")
+    release_shuffles(docs.sparkSession)  # those of all shingles are the largest
     index = materialize(_index(sets, need), "shingle_index")
+    release_shuffles(docs.sparkSession)
     copies = materialize(_linked(_hub_pairs(index), sets, percent), "hub_links")
     others = _linked(_open_pairs(index, connected_components(copies), percent), sets, percent)
     groups = connected_components(copies.union(others))
