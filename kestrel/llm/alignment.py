@@ -42,6 +42,8 @@ BLOCK_CHARS, ENCODED_CHARS = 3_000_000, 1_000
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: A text in which some space doesn't start a word.
 _ODD_SPACES = r"^ | $|[\s\pZ\x0b\x1c-\x1f\x85] | [\s\pZ\x0b\x1c-\x1f\x85]"
+#: A word that ends in a blank, as the last word of a text may.
+_BLANK_END = r"[\s\pZ\x0b\x1c-\x1f\x85]$"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 #: A pair of ids that ``docs`` documents of a block link.  Pairs are numbered from 0; number -1 names the block's file.
 _PAIRS = "block long, at int, file string, a int, b int, docs long"
@@ -143,9 +145,16 @@ class Aligner:
         return first[0] + second[0], first[1] + second[1], first[2] + [half + k for k in second[2]]
 
     def align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of A and of B for the words in a row, groups as in :func:`cuts`, each group's word, and changed words."""
-        sizes = pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64) + 1
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENCODED_CHARS, prepend=-1)).tolist()
+        """Ids of A and of B for the words in a row, groups as in :func:`cuts`, each group's word, and changed words.
+
+        A blank at a word's end would join the space before the next word, so such a word is the last of those
+        that are encoded at once.
+        """
+        listed = pa.array(words, pa.string())
+        sizes = pc.binary_length(listed).to_numpy().astype(np.int64) + 1
+        first = np.diff(np.cumsum(sizes) // ENCODED_CHARS, prepend=-1) != 0
+        first[1:] |= pc.match_substring_regex(listed, _BLANK_END).to_numpy(zero_copy_only=False)[:-1]
+        starts = np.flatnonzero(first).tolist()
         found, at = [], np.zeros(2, np.int64)
         for start, end in zip(starts, [*starts[1:], len(words)]):
             a, b, changed = self.encode(words[start:end])

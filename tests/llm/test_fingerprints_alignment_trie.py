@@ -107,6 +107,15 @@ def test_words_aligned_alone_equal_whole_texts(text):
         f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups_of(text))
 
 
+def test_blanks_at_the_ends_of_texts_stay_apart_from_other_texts():
+    texts = ["two ", "=", "three\n", "\nfour", " ", "  five", "\t", "six  ", " ", "=", "two  ", "x"]
+    block, _ = alignment.aligner(RANKS, PIECES).block(pa.array(range(len(texts))), pa.array(texts))
+    listed, words, ends = (block[c].values.to_pylist() for c in ("groups", "words", "doc_ends"))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ";".join(listed[w] for w in words[start:end]) == ";".join(
+            f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups_of(text)), text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)))
 def test_cuts_are_the_common_ends(a, b):
