@@ -6,15 +6,15 @@ but differ are all rejected (``duplicate_key``), as are rows that break a
 rule.  Each rejected row is written with the names of every rule it broke.
 Both outputs are overwritten on a rerun.
 
-Key conflicts are found with windows partitioned by the key, so one shuffle
-per table serves both the repeat count and the conflict test.
+Rows are dealt to tasks by the key, so one shuffle per table serves both the
+repeat count and the conflict test.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import AMOUNT_TYPE, to_amount
@@ -24,6 +24,7 @@ from kestrel.functions.rules import (
 )
 from kestrel.functions.times import parse_receipt_ts
 from kestrel.operators.materialize import materialize
+from kestrel.operators.shares import dealt, shares_of
 from kestrel.plans.quality.rules import breaks_receipt_ts, school_value_checks
 
 RETAIL_KEYS = {"shoppers": "customer_id", "cards": "card_id", "receipts": "txn_id",
@@ -65,18 +66,18 @@ def typed_retail(table: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def validate(df: DataFrame, checks: list[tuple[str, Column]], key: str | None) -> DataFrame:
+def validate(df: DataFrame, checks: list[tuple[str, Column]], key: str | None,
+             shares: int | None = None) -> DataFrame:
     """Distinct rows with their copy count and verdict.
 
     Columns: the input columns, ``_copies`` (rows equal to this one),
     ``_rules`` (broken rule names, plus ``duplicate_key`` when other rows share
     the key but differ), ``_kept``, ``_rejected`` and ``_repeats`` (row counts).
 
-    Copies collapse in an aggregation over whole rows, which combines map-side,
-    so a value repeated in a third of the table moves as one row per task.
-    Key conflicts come from a second aggregation counting distinct rows per
-    key; the join back is on the key, where adaptive execution splits a hot
-    key's partition.
+    Keys are nearly unique, so hardly any rows combine before they are moved.
+    They are dealt by key in ``shares`` (by default as many as ``df`` needs when
+    it is a stored table); in each, copies collapse in an aggregation over whole
+    rows, and a window counts the different rows of a key.
     """
     flagged = df.withColumn("_rules", F.array_compact(F.array(
         *[F.when(b, F.lit(n)) for n, b in checks])))
@@ -84,10 +85,9 @@ def validate(df: DataFrame, checks: list[tuple[str, Column]], key: str | None) -
         rows = flagged.withColumn("_copies", F.lit(1).cast("long"))
         conflict = F.lit(False)
     else:
-        rows = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-        rows = rows.join(per_key, rows[key].eqNullSafe(per_key[key]), "left") \
-                   .drop(per_key[key])
+        rows = dealt(flagged, shares or shares_of(df), key).groupBy(*flagged.columns) \
+            .agg(F.count(F.lit(1)).alias("_copies")) \
+            .withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy(key)))
         conflict = F.col("_variants") > 1
     broken = F.when(conflict, F.array_append("_rules", F.lit("duplicate_key"))) \
               .otherwise(F.col("_rules"))
@@ -153,8 +153,8 @@ def _with_reference_flags(table: str, df: DataFrame,
     out, checks = df, []
     for col, parent, pcol in SCHOOL_REFERENCES.get(table, []):
         flag = f"_has_{col}"
-        keys = (tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-                .distinct().withColumn(flag, F.lit(True)))
+        keys = (dealt(tables[parent].select(F.col(pcol).alias(col)), shares_of(tables[parent]), col)
+                .where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True)))
         out = out.join(keys, col, "left")
         checks.append((f"{col}_reference", F.col(col).isNotNull() & F.col(flag).isNull()))
     return out, checks
@@ -172,7 +172,7 @@ def school_ingest(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         checks = rules.get(table, []) + ref_checks + [(f"{key}_not_null", F.col(key).isNull())]
         flagged = joined.select(*cols, *[b.alias(f"_b{i}") for i, (_, b) in enumerate(checks)])
         named = [(n, F.col(f"_b{i}")) for i, (n, _) in enumerate(checks)]
-        validated = validate(flagged, named, key).drop(*[f"_b{i}" for i in range(len(checks))])
+        validated = validate(flagged, named, key, shares_of(df)).drop(*[f"_b{i}" for i in range(len(checks))])
         parts.append(ingest_table(table, validated, [], key, lambda d: d, out_dir,
                                   prevalidated=True))
     return reduce(DataFrame.unionByName, parts)
