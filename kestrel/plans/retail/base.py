@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import AMOUNT_TYPE, to_amount
 from kestrel.functions.times import parse_receipt_ts
+from kestrel.operators.shares import dealt, shares_of
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -51,14 +52,14 @@ def usable_receipts(shoppers: DataFrame, cards: DataFrame, receipts: DataFrame)
     """
     # typing yields null for text that breaks its rule, so one null test per
     # column both validates and types (each pattern is evaluated once per row)
-    typed = (receipts
+    typed = (dealt(receipts, shares_of(receipts), "txn_id")
              .where(F.col("txn_id").isNotNull())
              .select("txn_id", "card_id", "store_id",
                      to_amount(F.col("total")).alias("total"),
                      parse_receipt_ts(F.col("ts")).alias("ts"))
              .where(F.col("total").isNotNull() & F.col("ts").isNotNull())
              # repeated txn_id rows are exact copies, so a row-level distinct
-             # (a hash aggregate with map-side combine) counts each once
+             # counts each once; few repeat, so they are dealt by txn_id first
              .distinct())
     return (typed.join(card_owners(shoppers, cards), "card_id")
                  .select("txn_id", "card_id", "customer_id", "total", "ts",
@@ -111,9 +112,10 @@ def counted_lines(receipts_usable: DataFrame, receipt_lines: DataFrame,
              .where(F.col("qty").isNotNull() & F.col("gross").isNotNull()
                     & F.col("paid").isNotNull()))
     receipts = receipts_usable.select("txn_id", "customer_id", "txn_date", "store_id")
+    shares = shares_of(receipt_lines)
     # catalog and shelf prices are fixed-size reference tables; the planner
     # broadcasts them from their measured size, the receipt join shuffles on txn_id.
-    return (lines.join(receipts, "txn_id")
+    return (dealt(lines, shares, "txn_id").join(dealt(receipts, shares, "txn_id"), "txn_id")
                  .join(sku_groups(catalog), "sku_id")
                  .join(valid_prices(shelf_prices), ["store_id", "sku_id"]))
 

@@ -29,3 +29,11 @@ def test_ingested_rows_are_dealt_by_key_before_copies_collapse(spark):
         (0, "d", 1, 0), (0, "e", 1, 0), (1, "a", 2, 1), (2, "b", 1, 0), (2, "c", 1, 0), (3, "f", 1, 1)]
     steps = plan(judged)
     assert "Join" not in steps and steps.index("Aggregate") < steps.index("RepartitionByExpression")
+
+
+def test_receipt_lines_are_dealt_by_receipt(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.001"), RETAIL_TABLES)
+    usable = base.usable_receipts(t["shoppers"], t["cards"], t["receipts"])
+    lines = base.counted_lines(usable, t["receipt_lines"], t["catalog"], t["shelf_prices"])
+    # the receipts before repeats are dropped, and both sides of the join of lines and receipts
+    assert plan(lines).count("RepartitionByExpression") == 3
