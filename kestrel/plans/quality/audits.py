@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from kestrel.operators.shares import dealt, shares_of
+
 # Declared keys: table -> key column.
 DECLARED_KEYS = {
     "shoppers": "customer_id", "cards": "card_id", "receipts": "txn_id", "catalog": "sku_id",
@@ -89,6 +91,7 @@ def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
     is exact for the string and integer keys involved.
     """
     spark = next(iter(tables.values())).sparkSession
+    shares = sum(shares_of(tables[t]) for t in {t for relation in RELATIONS for t in relation[::2]})
     children = []
     for ct, cc, pt, pc in RELATIONS:
         child = tables[ct]
@@ -97,13 +100,14 @@ def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
         children.append(child.select(F.lit(f"{ct}.{cc}").alias("child"),
                                      F.lit(f"{pt}.{pc}").alias("parent"),
                                      F.col(cc).cast("string").alias("_v")))
-    parents = reduce(DataFrame.unionByName, [
+    parents = dealt(reduce(DataFrame.unionByName, [
         tables[pt].select(F.lit(f"{pt}.{pc}").alias("parent"), F.col(pc).cast("string").alias("_v"))
-        for pt, pc in sorted({(pt, pc) for _, _, pt, pc in RELATIONS})]).distinct()
-    counts = (reduce(DataFrame.unionByName, children)
-              .where(F.col("_v").isNotNull())
-              # a value that very many rows share moves once
-              .groupBy("child", "parent", "_v").agg(F.count(F.lit(1)).alias("_n"))
+        for pt, pc in sorted({(pt, pc) for _, _, pt, pc in RELATIONS})]),
+        shares, "parent", "_v").distinct()
+    # a value that very many rows share moves once
+    values = (reduce(DataFrame.unionByName, children).where(F.col("_v").isNotNull())
+              .groupBy("child", "parent", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    counts = (dealt(values, shares, "parent", "_v")
               .join(parents, ["parent", "_v"], "left_anti")
               .groupBy("child", "parent").agg(F.sum("_n").alias("_n")))
     relations = spark.createDataFrame([(f"{ct}.{cc}", f"{pt}.{pc}") for ct, cc, pt, pc in RELATIONS],

@@ -37,3 +37,10 @@ def test_receipt_lines_are_dealt_by_receipt(spark):
     lines = base.counted_lines(usable, t["receipt_lines"], t["catalog"], t["shelf_prices"])
     # the receipts before repeats are dropped, and both sides of the join of lines and receipts
     assert plan(lines).count("RepartitionByExpression") == 3
+
+
+def test_references_are_dealt_by_value(spark):
+    row = spark.createDataFrame([(1, 1, 1)], "a int, b int, c int")
+    tables = {t: row.selectExpr(*{f"1 AS {c}" for r in audits.RELATIONS for u, c in (r[:2], r[2:]) if u == t})
+              for r in audits.RELATIONS for t in r[::2]}
+    assert plan(audits.orphan_audit(tables)).count("RepartitionByExpression") == 2
