@@ -17,9 +17,18 @@ from kestrel.sources import retail_tsv, school_csv
 from kestrel.sources.tables import RETAIL_TABLES, SCHOOL_TABLES, load_tables
 
 
+def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that one frame holds more often than the other, and ``_more``: how much more often ``a`` has them.
+
+    Rows of ``a`` count up and those of ``b`` down, so each frame is moved once.
+    """
+    signed = a.withColumn("_n", F.lit(1)).union(b.withColumn("_n", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("_n").alias("_more")).where("_more <> 0")
+
+
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when the two frames hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    return multiset_difference(a, b).isEmpty()
 
 
 def _normalise_peers(peers: DataFrame) -> DataFrame:

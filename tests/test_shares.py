@@ -44,3 +44,12 @@ def test_references_are_dealt_by_value(spark):
     tables = {t: row.selectExpr(*{f"1 AS {c}" for r in audits.RELATIONS for u, c in (r[:2], r[2:]) if u == t})
               for r in audits.RELATIONS for t in r[::2]}
     assert plan(audits.orphan_audit(tables)).count("RepartitionByExpression") == 2
+
+
+def test_differences_count_copies_and_move_each_frame_once(spark):
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", ""), ("z", "1")], "k string, v string")
+    b = spark.createDataFrame([("x", None), ("y", None), ("z", "1")], "k string, v string")
+    found = io.multiset_difference(a, b)
+    assert {tuple(r) for r in found.collect()} == {("x", None, 1), ("y", "", 1), ("y", None, -1)}
+    assert plan(found).count("Aggregate") == 1
+    assert io.multiset_equal(a, a) and not io.multiset_equal(a, b) and not io.multiset_equal(a, a.distinct())
