@@ -33,7 +33,8 @@ def refresh_marts(spark: SparkSession, detail: DataFrame, root: str, as_of=DEFAU
 
     groups.purchase_history(facts).write.parquet(f"{vdir}/purchase_history")
     history = spark.read.parquet(f"{vdir}/purchase_history")
-    built = history.join(facts.select(*key, "discounted", "min_ratio"), key)
+    # Read by every metric below, so the join is made once.
+    built = materialize(history.join(facts.select(*key, "discounted", "min_ratio"), key), "marts_built")
 
     groups.purchase_periods(built).write.parquet(f"{vdir}/purchase_periods")
     periods = spark.read.parquet(f"{vdir}/purchase_periods")

@@ -53,3 +53,10 @@ def test_differences_count_copies_and_move_each_frame_once(spark):
     assert {tuple(r) for r in found.collect()} == {("x", None, 1), ("y", "", 1), ("y", None, -1)}
     assert plan(found).count("Aggregate") == 1
     assert io.multiset_equal(a, a) and not io.multiset_equal(a, b) and not io.multiset_equal(a, a.distinct())
+
+
+def test_metrics_read_the_joined_history_once_it_is_stored(spark, tmp_path, monkeypatch):
+    seen, metrics = [], marts.groups.group_metrics
+    monkeypatch.setattr(marts.groups, "group_metrics", lambda detail, *a, **b: seen.append(detail) or metrics(detail, *a, **b))
+    io.retail_marts_refresh(spark, os.path.join(data_root(), "sf0.001"), out=str(tmp_path / "marts"))
+    assert "Join" not in plan(seen[0])
