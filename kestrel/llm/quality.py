@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ HIDDEN, STEPS, RATE, DECAY = 32, 400, 0.01, 1e-3
 LEAST_TEXTS = 5
 #: Labelled documents that a model is trained on at most.
 SAMPLE = 4000
+#: Texts of the sample whose words are held at once.
+POOLED_TEXTS = 500
 #: Stands for a word that repeats the one before it.
 AGAIN = "\x00again"
 TEMPERATURES = np.geomspace(0.25, 8, 41)
@@ -46,14 +48,22 @@ def index_vector(token: str) -> np.ndarray:
     return vector
 
 
-def context_vectors(texts: list[list[str]]) -> dict[str, np.ndarray]:
-    """Unit vectors of all common tokens, from the tokens around them."""
-    common = Counter(t for text in texts for t in set(text))
-    rows = {t: k for k, t in enumerate((t for t, n in common.items() if n >= LEAST_TEXTS), 1)}
+def context_vectors(texts: Iterable[list[str]]) -> dict[str, np.ndarray]:
+    """Unit vectors of all common tokens, from the tokens around them.
+
+    Texts are taken one by one and held as numbers, so each token is in memory once.
+    """
+    known: dict[str, int] = {}
+    held = [np.array([known.setdefault(t, len(known)) for t in text], np.int32) for text in texts]
+    found = np.zeros(len(known), np.int64)
+    for text in held:
+        found[np.unique(text)] += 1
+    row_of = np.where(found >= LEAST_TEXTS, np.cumsum(found >= LEAST_TEXTS), 0)
+    rows = {t: int(row_of[k]) for t, k in known.items() if row_of[k]}
     index = np.stack([np.zeros(WIDTH, np.float32), *map(index_vector, rows)])
     # Row 0 stands for rare tokens and for the gaps between texts.
-    gap = [0] * WINDOW
-    ids = np.array(gap + [i for text in texts for i in (*(rows.get(t, 0) for t in text), *gap)])
+    gap = np.zeros(WINDOW, np.int64)
+    ids = np.concatenate([gap, *(part for text in held for part in (row_of[text], gap))])
     order = WINDOW + np.argsort(ids[WINDOW:len(ids) - WINDOW], kind="stable")
     total = np.zeros_like(index)
     for at in range(0, len(order), 100_000):
@@ -100,14 +110,17 @@ class QualityModel:
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 5) -> QualityModel:
     """Fit the network (Adam) on four of five texts and its temperature on the fifth."""
-    vectors = context_vectors([[t for w in words_of(x) for t in _TOKEN.findall(w.lower())] for x in texts])
+    vectors = context_vectors([t for w in words_of(x) for t in _TOKEN.findall(w.lower())] for x in texts)
     random = np.random.default_rng(seed)
     parts = [random.normal(0, (2 / WIDTH) ** 0.5, (WIDTH, HIDDEN)), np.zeros(HIDDEN),
              random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
     model = QualityModel(vectors, [np.zeros(WIDTH), np.ones(WIDTH), *parts])
     if len(labels) == 0:
         return model
-    pooled = model.pooled(pa.array(texts, pa.string()))
+    pooled = np.zeros((len(texts), WIDTH))
+    for at in range(0, len(texts), POOLED_TEXTS):
+        pooled[at:at + POOLED_TEXTS] = model.pooled(pa.array(texts[at:at + POOLED_TEXTS], pa.string()))
+        model.table.reset()
     model.layers[:2] = pooled.mean(axis=0), pooled.std(axis=0) + 1e-3
     kept = np.arange(len(labels)) % 5 == 4
     inputs, wanted = ((pooled - model.layers[0]) / model.layers[1])[~kept], labels[~kept]

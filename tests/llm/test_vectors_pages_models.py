@@ -171,3 +171,14 @@ def test_toxicity_learns_from_forty_labels():
     labels = np.arange(240) % 2.0
     scores = toxicity.train(texts[:40], labels[:40]).scores(pa.array(texts[40:]))
     assert ((scores >= 0.5) == labels[40:]).mean() > 0.95
+
+
+def test_quality_training_takes_texts_one_by_one_and_keeps_no_words_of_them():
+    # Invented texts: good ones speak of rivers, bad ones of prizes.
+    texts = [f"the river {k % 7} flows past the old town" if k % 2 else f"win a prize {k % 7} now now now" for k in range(60)]
+    vectors = quality.context_vectors(text.split() for text in texts)
+    assert {"river", "prize", "now"} <= set(vectors) and "absent" not in vectors
+    model = quality.train(texts, np.array([k % 2 for k in range(60)], float))
+    assert len(model.table) == 0
+    good, bad = model.scores(pa.array(["the old river", "win a prize now"]))
+    assert good > 0.5 > bad
