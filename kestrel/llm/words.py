@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -13,13 +14,20 @@ from kestrel.llm import segments
 
 #: Words whose vectors are gathered at once.
 GATHERED_WORDS = 100_000
+#: New words whose vectors are computed at once.
+NEW_WORDS = 10_000
 #: A table of words that takes more memory than this starts afresh, which changes no result.
 TABLE_BYTES = 160 << 20
-WORD_BYTES = 150
+#: What the text of a word and its number take, besides their place in the table.
+WORD_BYTES = 100
 
 
 class WordVectors(dict):
-    """Maps each word to its row; ``vectors`` computes the rows of new words."""
+    """Maps each word to its number; ``vectors`` computes the rows of new words.
+
+    Most words of a large corpus are rare and have a vector of zeros; they share
+    row 0, so that memory is taken by the others alone.
+    """
 
     def __init__(self, vectors: Callable[[list[str]], np.ndarray], width: int,
                  split: Callable[[str], list[str]] = str.split):
@@ -30,16 +38,31 @@ class WordVectors(dict):
     def reset(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.rows = np.zeros((0, self.width), np.float32)
+        self.row_of = np.zeros(0, np.int32)
+        self.rows = np.zeros((1, self.width), np.float32)
 
     def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
+        number = self[word] = len(self)
         self.new.append(word)
-        return row
+        return number
+
+    def size(self) -> int:
+        """Bytes that the table takes at most while it grows, which copies its rows."""
+        return sys.getsizeof(self) + WORD_BYTES * len(self) + 2 * (self.row_of.nbytes + self.rows.nbytes)
+
+    def _add_new(self) -> None:
+        rows, row_of, size = [self.rows], [self.row_of], len(self.rows)
+        for at in range(0, len(self.new), NEW_WORDS):
+            found = self.vectors(self.new[at:at + NEW_WORDS]).astype(np.float32, copy=False)
+            known = found.any(axis=1)
+            row_of.append(np.where(known, size - 1 + np.cumsum(known), 0).astype(np.int32))
+            rows.append(found[known])
+            size += len(rows[-1])
+        self.rows, self.row_of, self.new = np.concatenate(rows), np.concatenate(row_of), []
 
     def sums(self, texts: list[str]) -> np.ndarray:
         """For each text, the sum of its words' rows."""
-        if len(self) * (WORD_BYTES + 4 * self.width) > TABLE_BYTES:
+        if self.size() > TABLE_BYTES:
             self.reset()
         words, counts = [], []
         for text in texts:
@@ -48,14 +71,13 @@ class WordVectors(dict):
             counts.append(len(found))
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
-            self.rows = np.concatenate([self.rows, self.vectors(self.new).astype(np.float32)])
-            self.new = []
+            self._add_new()
         owner = np.repeat(np.arange(len(texts)), counts)
         total = np.zeros((len(texts), self.width))
         for at in range(0, len(codes), GATHERED_WORDS):
             texts_here, first = np.unique(owner[at:at + GATHERED_WORDS], return_index=True)
-            total[texts_here] += np.add.reduceat(self.rows[codes[at:at + GATHERED_WORDS]], first,
-                                                 axis=0, dtype=np.float64)
+            rows = self.rows[self.row_of[codes[at:at + GATHERED_WORDS]]]
+            total[texts_here] += np.add.reduceat(rows, first, axis=0, dtype=np.float64)
         return total
 
 

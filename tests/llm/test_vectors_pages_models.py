@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from kestrel.llm import files, knn, neardup_vectors, quality, toxicity, warc, zips
+from kestrel.llm.words import WordVectors
 from kestrel.operators.components import connected_components
 
 
@@ -182,3 +183,12 @@ def test_quality_training_takes_texts_one_by_one_and_keeps_no_words_of_them():
     assert len(model.table) == 0
     good, bad = model.scores(pa.array(["the old river", "win a prize now"]))
     assert good > 0.5 > bad
+
+
+def test_words_without_a_vector_take_one_row_together():
+    table = WordVectors(lambda words: np.array([[len(word) % 2] * 3 for word in words]), 3)
+    texts = ["a bb ddd a", "cc", "", *(f"{n:06}" for n in range(25_000)), "eee bb"]
+    sums = table.sums(texts)
+    assert sums[:, 0].tolist() == [3, 0, 0, *[0] * 25_000, 1]
+    assert table.sums(["ddd cc", "ffffff f"]).tolist() == [[1] * 3, [1] * 3]
+    assert len(table) > 25_000 and len(table.rows) == 5
