@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.llm import segments
 
 #: Words whose vectors are gathered at once.
-GATHERED_WORDS = 100_000
+GATHERED_WORDS = 10_000
 #: New words whose vectors are computed at once.
 NEW_WORDS = 10_000
 #: A table of words that takes more memory than this starts afresh, which changes no result.

@@ -6,6 +6,7 @@ import hashlib
 import io
 import math
 import struct
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -192,3 +193,16 @@ def test_words_without_a_vector_take_one_row_together():
     assert sums[:, 0].tolist() == [3, 0, 0, *[0] * 25_000, 1]
     assert table.sums(["ddd cc", "ffffff f"]).tolist() == [[1] * 3, [1] * 3]
     assert len(table) > 25_000 and len(table.rows) == 5
+
+
+def test_long_texts_take_little_memory_beside_their_words():
+    table = WordVectors(lambda words: np.ones((len(words), 65)), 65, lambda text: [text] * 200_000)
+    table.sums(["a"])
+    tracemalloc.start()
+    try:
+        sums = table.sums(["a", "b"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (sums == 200_000).all()
+    assert peak < 24e6
