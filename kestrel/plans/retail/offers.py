@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import depth_nearest_5, depth_up_5
+from kestrel.operators.materialize import materialize
+from kestrel.operators.shares import dealt, shares_of
 from kestrel.plans.retail.base import group_names, valid_prices
 
 MONEY = "decimal(18,2)"
@@ -145,11 +147,13 @@ def offers_visits(customer_parts: DataFrame, metrics: DataFrame, history: DataFr
 def top_margin_skus(catalog: DataFrame, shelf_prices: DataFrame) -> DataFrame:
     """Per (store, group), the SKUs tied for the largest retail - purchase price.
 
-    Ranked once over the reference tables, before any customer is joined.
+    Ranked once over the reference tables, before any customer is joined.  Prices
+    grow with stores times SKUs and few repeat a key, so they are dealt by key.
     """
+    prices = dealt(shelf_prices, shares_of(shelf_prices), "store_id", "sku_id")
     priced = (catalog.where(F.col("group_id").isNotNull())
               .select("sku_id", "sku_name", "group_id")
-              .join(valid_prices(shelf_prices), "sku_id")
+              .join(valid_prices(prices), "sku_id")
               .withColumn("_unit_margin", F.col("retail_price") - F.col("purchase_price")))
     w = Window.partitionBy("store_id", "group_id").orderBy(F.col("_unit_margin").desc())
     return (priced.withColumn("_rk", F.dense_rank().over(w)).where(F.col("_rk") == 1)
@@ -178,9 +182,12 @@ def offers_cross_sell(profile: DataFrame, metrics: DataFrame, lines: DataFrame,
                   .where(F.col("_rk") <= n_groups)
                   .select("customer_id", "group_id",
                           depth_up_5(F.col("min_discount")).alias("depth")))
-    purchases = lines.groupBy("customer_id", "group_id").agg(
+    # Written once for both counts; few lines repeat a receipt and SKU, so tasks hold all that they read.
+    lines = materialize(lines.select("customer_id", "group_id", "sku_id", "txn_id"), "offer_lines")
+    shares = shares_of(lines)
+    purchases = dealt(lines, shares, "customer_id", "group_id").groupBy("customer_id", "group_id").agg(
         F.countDistinct("txn_id").alias("_purchases"))
-    sku_receipts = lines.groupBy("customer_id", "sku_id").agg(
+    sku_receipts = dealt(lines, shares, "customer_id", "sku_id").groupBy("customer_id", "sku_id").agg(
         F.countDistinct("txn_id").alias("_sku_receipts"))
     stores = profile.where(F.col("primary_store").isNotNull()).select(
         "customer_id", F.col("primary_store").alias("store_id"))

@@ -7,7 +7,7 @@ import os
 from kestrel.jobs import io
 from kestrel.operators.shares import dealt, shares_of
 from kestrel.plans.quality import audits, ingest
-from kestrel.plans.retail import base, marts
+from kestrel.plans.retail import base, marts, offers
 from kestrel.sources.tables import RETAIL_TABLES, load_tables
 from tests.conftest import data_root
 
@@ -39,6 +39,19 @@ def test_receipt_lines_are_dealt_by_receipt(spark):
     assert plan(lines).count("RepartitionByExpression") == 3
 
 
+def test_cross_sell_offers_deal_prices_and_read_stored_lines(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.001"), RETAIL_TABLES)
+    steps = plan(offers.top_margin_skus(t["catalog"], t["shelf_prices"]))
+    assert steps.index("Aggregate") < steps.index("RepartitionByExpression")
+    lines = spark.createDataFrame([("c", "g", "s", "t")], "customer_id string, group_id string, sku_id string, txn_id string")
+    metrics = spark.createDataFrame([("c", "g", 1.0, 0.1, 0.1, 0.1)], "customer_id string, group_id string, affinity double, "
+                                    "min_discount double, churn_rate double, stability double")
+    profile = spark.createDataFrame([("c", "1")], "customer_id string, primary_store string")
+    made = plan(offers.offers_cross_sell(profile, metrics, lines.distinct(), t["catalog"], t["shelf_prices"]))
+    # prices, and the stored lines by group and by SKU
+    assert made.count("RepartitionByExpression") == 3
+
+
 def test_references_are_dealt_by_value(spark):
     row = spark.createDataFrame([(1, 1, 1)], "a int, b int, c int")
     tables = {t: row.selectExpr(*{f"1 AS {c}" for r in audits.RELATIONS for u, c in (r[:2], r[2:]) if u == t})
